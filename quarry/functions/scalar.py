@@ -112,8 +112,11 @@ def cents_to_decimal(cents: Column, precision: int = 18) -> Column:
 
 
 def format_two_decimals(amount: Column) -> Column:
-    """A DECIMAL amount printed with exactly two decimals ('0.00')."""
-    return F.format_string("%.2f", amount.cast("decimal(20,2)"))
+    """A DECIMAL amount printed with exactly two decimals ('0.00').
+
+    Decimal-to-text keeps the scale, so 0 prints as '0.00' and 2.5 as '2.50'.
+    """
+    return amount.cast("decimal(20,2)").cast("string")
 
 
 def mask_middle(c: str | Column, keep_head: int = 4, hidden: int = 8,
