@@ -113,6 +113,31 @@ def accident_scoring_job(spark: SparkSession, data_path: str, registry_root: str
 
 
 
+# ------------------------------------------------------------- run table
+
+def record_and_promote(spark: SparkSession, drivers: DataFrame, registry: ModelRegistry,
+                       stage: str = "Production") -> int:
+    """Train and log a new accident model version, then move it to ``stage``."""
+    _, version = accident_model_run(spark, drivers, registry, stage="Staging")
+    registry.set_stage(MODEL_NAME, version, stage)
+    return version
+
+
+def model_run_table(spark: SparkSession, data_dir: str,
+                    registry_root: str | None = None) -> DataFrame:
+    """The run table after a training run is logged and promoted to Production.
+
+    One row per run with its parameters, metrics, stage inputs and outputs,
+    current stage, and whether it is the newest version in that stage.
+    """
+    from quarry.session import scratch_path
+    registry = ModelRegistry(spark, registry_root or scratch_path(spark, "model_registry"))
+    record_and_promote(spark, read_table(spark, data_dir, "drivers"), registry)
+    return registry.run_table().select(
+        "model_name", "version", "stage", "current_for_stage", "params", "metrics", "stages",
+        "model_path", "created_at")
+
+
 # ------------------------------------------------------------ category codes
 
 def frequency_codes(df: DataFrame, column: str, code_name: str) -> DataFrame:

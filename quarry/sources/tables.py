@@ -105,6 +105,16 @@ class KeyedTable:
         if not bad.isEmpty():
             raise BadKeyError(f"batch for {self.root} has NULL or repeated {self.key} values")
 
+    def replace(self, rows: DataFrame, tag: str | None = None) -> int | None:
+        """Commit ``rows`` as the whole new content (e.g. a recomputed report).
+
+        Returns the committed version, or ``None`` if ``tag`` was already
+        committed.
+        """
+        if tag is not None and self.has_tag(tag):
+            return None
+        return self._commit(rows, tag)
+
     def upsert(self, batch: DataFrame, tag: str | None = None,
                newer: list[str] | None = None) -> int | None:
         """Replace rows whose key is in ``batch`` and keep all other rows.
