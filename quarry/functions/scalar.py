@@ -38,14 +38,29 @@ def col_of(c: str | Column) -> Column:
 def parse_timestamp_text(c: str | Column) -> Column:
     """Parse 'yyyy-M-d H:m:s' text to TIMESTAMP_NTZ; NULL when invalid.
 
-    Impossible dates (Feb 30, hour 25) and any other shape give NULL.
+    One regular expression checks the shape (four-digit year, one- or
+    two-digit other fields, no fraction); impossible dates and times (Feb 30,
+    hour 24) give NULL. In a UTC session the text is parsed by Spark's
+    datetime parser, the fast path; otherwise the six fields are combined
+    with ``try_make_timestamp_ntz`` so daylight-saving gaps of the session
+    zone cannot shift a wall-clock time.
     """
     c = col_of(c)
-    parts = [F.regexp_extract(c, _TIMESTAMP_TEXT, i).cast("int") for i in range(1, 7)]
     valid = c.rlike(_TIMESTAMP_TEXT)
+    if _session_is_utc():
+        return F.when(valid, F.try_to_timestamp(c, F.lit("yyyy-M-d H:m:s")).cast("timestamp_ntz"))
+    fields = F.split(c, "[- :]", 6)
+    parts = [fields.getItem(i).cast("int") for i in range(6)]
     return F.when(valid, F.try_make_timestamp_ntz(*parts))
 
 
+def _session_is_utc() -> bool:
+    from pyspark.sql import SparkSession
+    spark = SparkSession.getActiveSession()
+    tz = spark.conf.get("spark.sql.session.timeZone", "UTC") if spark else "UTC"
+    return tz in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00")
+
+
 def parse_int_text(c: str | Column) -> Column:
     """Text to INT after trimming spaces; NULL unless it is a plain integer."""
     c = col_of(c)
