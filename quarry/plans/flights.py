@@ -560,7 +560,8 @@ def dated_headings(flights: DataFrame, articles: DataFrame) -> DataFrame:
                .groupBy("flight_date").agg(F.count(F.lit(1)).alias("legs"))
                .withColumn("weekday", iso_weekday("flight_date").cast("int"))
                .where(F.col("weekday") != 7))
-    lookup = one_heading_per_id(articles)
+    # Only weekday keys 1-6 can match, so the broadcast lookup has at most six rows.
+    lookup = one_heading_per_id(articles.where(F.col("id").between(1, 6)))
     return (per_day.join(F.broadcast(lookup), per_day["weekday"] == lookup["id"], "left")
             .select("flight_date", "weekday", "heading", "legs"))
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.operators.relational import top_k
+from quarry.operators.relational import bounded_broadcast, top_k
 from quarry.plans import locations as lo
 from quarry.plans import taxi as tx
 from quarry.plans.flights import scorecard_aggregates
@@ -80,8 +80,8 @@ def scorecard_stream(spark: SparkSession, flights_path: str, airlines: DataFrame
                      table: KeyedTable, checkpoint: str) -> StreamingQuery:
     """Keep the carrier scorecard current as flight rows arrive."""
     legs = stream_table(spark, flights_path)
-    al = F.broadcast(airlines.select(F.col("IATA_CODE").alias("_al_code"),
-                                     F.col("AIRLINE").alias("AIRLINE_NAME")))
+    al = bounded_broadcast(airlines.select(F.col("IATA_CODE").alias("_al_code"),
+                                           F.col("AIRLINE").alias("AIRLINE_NAME")))
     joined = legs.join(al, legs["AIRLINE"] == al["_al_code"])
     agg = joined.groupBy("AIRLINE_NAME").agg(*scorecard_aggregates())
     return _complete_report(agg, table, lambda b: b, checkpoint)
