@@ -98,11 +98,16 @@ def _fit_with(pipeline: Pipeline, data: DataFrame, params: dict) -> PipelineMode
 
 def holdout_search(pipeline: Pipeline, train: DataFrame, param_maps: list[dict],
                    evaluator: Evaluator, inner_part: F.Column,
-                   parallelism: int = 4) -> SearchResult:
+                   parallelism: int | None = None) -> SearchResult:
     """Try each grid point on an inner split, then refit the winner on ``train``.
 
     ``inner_part`` is a Column giving 'train' or 'test' per training row.
+    ``parallelism`` is the number of grid points fitted at once; by default
+    every point runs concurrently up to the cluster's default parallelism,
+    since each fit of a small training set leaves most task slots idle.
     """
+    if parallelism is None:
+        parallelism = min(len(param_maps), train.sparkSession.sparkContext.defaultParallelism)
     tagged = train.withColumn("_inner", inner_part)
     fit_rows = tagged.where(F.col("_inner") == "train").drop("_inner") \
         .persist(StorageLevel.MEMORY_AND_DISK)

@@ -104,3 +104,29 @@ def test_day_without_usable_rows_fails(spark, mid_dir, tmp_out):
     import datetime as dt
     with pytest.raises(EmptyBatchError):
         lo.upsert_day(table, pages, dt.date(1999, 1, 1))
+
+
+def test_api_source_fetches_pages_in_parallel(spark, mid_dir, tmp_out):
+    from quarry.sources.api_pages import PagedApiSource
+    # Serve stored page bodies as local files: page n is the latest usable fetch of page n.
+    pages = spark.read.parquet(f"{mid_dir}/location_pages.parquet")
+    usable = lo.classify_fetches(pages).where(F.col("reason").isNull())
+    latest = {r.page: r.body for r in usable.orderBy("fetched_at").collect()}
+    folder = os.path.join(tmp_out, "api")
+    os.makedirs(folder)
+    n = max(latest)
+    for page in range(1, n + 1):
+        if page in latest:
+            with open(os.path.join(folder, f"page{page}.json"), "w", encoding="utf-8") as f:
+                f.write(latest[page])
+    spark.dataSource.register(PagedApiSource)
+    fetched = (spark.read.format("paged_api")
+               .option("url", "file://" + folder + "/page{page}.json")
+               .option("pages", str(n)).option("run_id", "7").load())
+    assert fetched.rdd.getNumPartitions() == n
+    rows = fetched.collect()
+    missing = [r for r in rows if r.page not in latest]
+    assert all(r.status != 200 for r in missing)
+    assert {r.page for r in rows if r.status == 200} == set(latest)
+    assert lo.unusable_fetches(fetched).count() == len(missing)
+    assert lo.current_locations(fetched).count() > 0

@@ -92,3 +92,11 @@ def test_profile_report_job(spark, small_dir, tmp_out):
     out = os.path.join(tmp_out, "report")
     cl.client_profile_job(spark, f"{small_dir}/shop_clients.parquet", out)
     assert spark.read.parquet(out).count() == 9
+
+
+def test_vectorized_mask_equals_native(spark, odd_dir):
+    from quarry.functions.vectorized import mask_middle_vectorized
+    clients = spark.read.parquet(f"{odd_dir}/shop_clients.parquet")
+    both = cl.masked_cards(clients).withColumn(
+        "vectorized", mask_middle_vectorized("card_number"))
+    assert both.where(~F.col("hidden").eqNullSafe(F.col("vectorized"))).count() == 0
