@@ -46,7 +46,8 @@ def bfs_hops(edges: DataFrame, source, src: str = "src", dst: str = "dst",
         reached = _stable(reached.withColumn("hops", F.lit(hop)))
         if reached.isEmpty():
             break
-        visited = _stable(visited.unionByName(reached))
+        # A union of checkpointed rounds: its lineage stays one level deep.
+        visited = visited.unionByName(reached)
         frontier = reached
     return visited
 
@@ -70,14 +71,11 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b",
         offers = (labels.join(e, labels["code"] == e["_s"])
                   .groupBy(F.col("_d").alias("code"))
                   .agg(F.min("component").alias("_offer")))
-        updated = (labels.join(offers, "code", "left")
-                   .select("code", F.least("component", F.coalesce("_offer", "component"))
-                           .alias("component")))
-        updated = _stable(updated)
-        changed = (updated.join(labels.withColumnRenamed("component", "_old"), "code")
-                   .where(F.col("component") != F.col("_old")))
-        labels = updated
-        if changed.isEmpty():
+        updated = _stable(labels.join(offers, "code", "left").select(
+            "code", F.least("component", F.coalesce("_offer", "component")).alias("component"),
+            F.coalesce(F.col("_offer") < F.col("component"), F.lit(False)).alias("_changed")))
+        labels = updated.drop("_changed")
+        if updated.where("_changed").isEmpty():
             break
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("code", "component", "size")
