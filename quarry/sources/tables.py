@@ -72,8 +72,8 @@ class KeyedTable:
         return self._head() is not None
 
     # ------------------------------------------------------------------ read
-    def read(self) -> DataFrame:
-        head = self._head()
+    def read(self, head: tuple[int, str] | None = None) -> DataFrame:
+        head = head or self._head()
         if head is None:
             raise FileNotFoundError(f"table {self.root} has no committed version")
         return self.spark.read.schema(self.schema).parquet(head[1])
@@ -81,11 +81,13 @@ class KeyedTable:
     def ensure(self) -> None:
         """Create the table (an empty first version) if it does not exist."""
         if not self.exists():
-            self._commit(self.spark.createDataFrame([], self.schema), tag="create")
+            self._commit(self.spark.createDataFrame([], self.schema), tag="create", head=None)
 
     # ---------------------------------------------------------------- write
-    def _commit(self, rows: DataFrame, tag: str | None) -> int:
-        head = self._head()
+    def _commit(self, rows: DataFrame, tag: str | None,
+                head: tuple[int, str] | None | bool = False) -> int:
+        if head is False:
+            head = self._head()
         version = 1 if head is None else head[0] + 1
         path = f"{self.root}/v{version:010d}"
         (rows.select(*[f.name for f in self.schema.fields])
@@ -98,11 +100,14 @@ class KeyedTable:
         return version
 
     def _check_batch(self, batch: DataFrame) -> None:
-        if batch.isEmpty():
+        """One aggregation answers both checks: is the batch empty, are keys bad."""
+        per_key = batch.groupBy(self.key).agg(F.count(F.lit(1)).alias("n"))
+        stats = per_key.agg(
+            F.count(F.lit(1)).alias("keys"),
+            F.count_if(F.col(self.key).isNull() | (F.col("n") > 1)).alias("bad")).first()
+        if stats.keys == 0:
             raise EmptyBatchError(f"empty batch for {self.root}; nothing was changed")
-        bad = (batch.groupBy(self.key).agg(F.count(F.lit(1)).alias("n"))
-               .where(F.col(self.key).isNull() | (F.col("n") > 1)))
-        if not bad.isEmpty():
+        if stats.bad:
             raise BadKeyError(f"batch for {self.root} has NULL or repeated {self.key} values")
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> int | None:
@@ -127,8 +132,9 @@ class KeyedTable:
         if tag is not None and self.has_tag(tag):
             return None
         self._check_batch(batch)
-        self.ensure()
-        current = self.read()
+        head = self._head()
+        current = (self.read(head) if head is not None
+                   else self.spark.createDataFrame([], self.schema))
         batch = batch.select(*[f.name for f in self.schema.fields])
         if newer is None:
             merged = current.join(batch.select(self.key), self.key, "left_anti").unionByName(batch)
@@ -137,7 +143,7 @@ class KeyedTable:
                                    [F.col(c) for c in newer])
         # The merged rows read the current version's folder and are written to
         # a new folder, so no path is overwritten while it is being read.
-        return self._commit(merged, tag)
+        return self._commit(merged, tag, head=head)
 
 
 def latest_by_key(rows: DataFrame, key: str, order: list[Column]) -> DataFrame:
