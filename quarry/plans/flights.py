@@ -550,6 +550,48 @@ WHERE try(make_date(YEAR, MONTH, DAY)) IS NOT NULL
 """
 
 
+# ------------------------------------------------------------ route reliability
+
+def reliability_by_route_month(flights: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """Shares of on-time, late, diverted and cancelled legs per route and month.
+
+    A leg is cancelled if CANCELLED = 1, else diverted if DIVERTED = 1, else
+    late if ARRIVAL_DELAY > ``late_minutes``, else on time when its arrival
+    delay is known; legs with none of these (unknown delay) count only in
+    ``legs``. One pass with partial aggregation.
+    """
+    cancelled = F.coalesce(F.col("CANCELLED") == 1, F.lit(False))
+    diverted = ~cancelled & F.coalesce(F.col("DIVERTED") == 1, F.lit(False))
+    flown = ~cancelled & ~diverted
+    late = flown & F.coalesce(F.col("ARRIVAL_DELAY") > late_minutes, F.lit(False))
+    on_time = flown & F.coalesce(F.col("ARRIVAL_DELAY") <= late_minutes, F.lit(False))
+    n = F.count(F.lit(1))
+    return (flights.groupBy("ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "MONTH")
+            .agg(n.alias("legs"),
+                 (count_if(on_time) / n).alias("on_time_share"),
+                 (count_if(late) / n).alias("late_share"),
+                 (count_if(diverted) / n).alias("diverted_share"),
+                 (count_if(cancelled) / n).alias("cancelled_share")))
+
+
+def route_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time, late, diverted and cancelled shares per directed route and month."""
+    return reliability_by_route_month(read_table(spark, data_dir, "flights"))
+
+
+ROUTE_RELIABILITY_SQL = """
+SELECT ORIGIN_AIRPORT, DESTINATION_AIRPORT, MONTH, count(*) AS legs,
+       count(*) FILTER (WHERE CANCELLED IS DISTINCT FROM 1 AND DIVERTED IS DISTINCT FROM 1
+                        AND ARRIVAL_DELAY <= 15) / count(*) AS on_time_share,
+       count(*) FILTER (WHERE CANCELLED IS DISTINCT FROM 1 AND DIVERTED IS DISTINCT FROM 1
+                        AND ARRIVAL_DELAY > 15) / count(*) AS late_share,
+       count(*) FILTER (WHERE CANCELLED IS DISTINCT FROM 1 AND DIVERTED = 1) / count(*)
+         AS diverted_share,
+       count(*) FILTER (WHERE CANCELLED = 1) / count(*) AS cancelled_share
+FROM flights GROUP BY ORIGIN_AIRPORT, DESTINATION_AIRPORT, MONTH
+"""
+
+
 # --------------------------------------------------------- flight date headings
 
 def dated_headings(flights: DataFrame, articles: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ id into a :class:`~quarry.sources.tables.KeyedTable`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -245,6 +245,43 @@ SELECT CAST(id AS VARCHAR) AS id, name, type, dimension, resident_cnt FROM curre
 """
 
 
+# ------------------------------------------------------- resident history
+
+def resident_history(pages: DataFrame) -> DataFrame:
+    """Resident count of every location on every day it was fetched.
+
+    Per (id, fetch day) the version from that day's latest fetch is kept,
+    with the change against the previous fetched day (NULL on the first).
+    The latest-per-day reduction is a partial aggregate; the day-to-day
+    change is a window per location over its fetch days only.
+    """
+    daily = latest_by_key(
+        location_versions(pages).withColumn("fetch_day", F.to_date("fetched_at"))
+        .withColumn("_k", F.struct("id", "fetch_day")),
+        "_k", [F.col("fetched_at"), F.col("fetch_id")])
+    w = Window.partitionBy("id").orderBy("fetch_day")
+    return daily.select("id", "fetch_day", "resident_cnt",
+                        (F.col("resident_cnt") - F.lag("resident_cnt").over(w))
+                        .alias("change"))
+
+
+def location_resident_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resident count of every location per fetch day, with the day-to-day change."""
+    return resident_history(read_table(spark, data_dir, "location_pages"))
+
+
+LOCATION_RESIDENT_HISTORY_SQL = f"""
+WITH {_VERSIONS_SQL},
+daily AS (
+  SELECT id, CAST(fetched_at AS DATE) AS fetch_day, resident_cnt FROM versions
+  QUALIFY row_number() OVER (PARTITION BY id, CAST(fetched_at AS DATE)
+                             ORDER BY fetched_at DESC, fetch_id DESC) = 1)
+SELECT id, fetch_day, resident_cnt,
+       resident_cnt - lag(resident_cnt) OVER (PARTITION BY id ORDER BY fetch_day) AS change
+FROM daily
+"""
+
+
 # ------------------------------------------------------- by dimension
 
 def dimension_summary(pages: DataFrame) -> DataFrame:

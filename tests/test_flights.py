@@ -124,3 +124,9 @@ def test_orphan_origin_law(spark, mid_dir):
     orphans = fl.orphan_codes(spark, mid_dir).where("kind = 'origin'").agg(F.sum("rows")).first()[0]
     kept = flights.join(airports, flights.ORIGIN_AIRPORT == airports.IATA_CODE).count()
     assert (orphans or 0) + kept == flights.count()
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_route_reliability_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same(fl.route_reliability(spark, data_dir), fl.ROUTE_RELIABILITY_SQL, data_dir)

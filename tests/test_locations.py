@@ -130,3 +130,10 @@ def test_api_source_fetches_pages_in_parallel(spark, mid_dir, tmp_out):
     assert {r.page for r in rows if r.status == 200} == set(latest)
     assert lo.unusable_fetches(fetched).count() == len(missing)
     assert lo.current_locations(fetched).count() > 0
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_resident_history_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same(lo.location_resident_history(spark, data_dir), lo.LOCATION_RESIDENT_HISTORY_SQL,
+                data_dir)
