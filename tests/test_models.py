@@ -167,3 +167,39 @@ def test_survival_model_records_a_run(spark, mid_dir, tmp_out):
     row = ps.survival_model(spark, mid_dir, registry_root=root).first()
     assert row.accuracy > 0.5 and row.excluded_rows > 0
     assert ModelRegistry(spark, root).runs().count() == 1
+
+
+def test_kfold_selection_beats_majority_and_saves(spark, small_dir, tmp_out):
+    data = f"{small_dir}/sessions.parquet"
+    path = os.path.join(tmp_out, "kfold_model")
+    rows = se.bot_model_kfold_job(spark, data, path).collect()
+    assert [r.family for r in rows] == ["decision_tree", "random_forest", "gbt"]
+    assert sum(r.chosen for r in rows) == 1
+    chosen = next(r for r in rows if r.chosen)
+    assert chosen.f1 == max(r.f1 for r in rows)
+    parts = se.stratified_parts(spark.read.parquet(data), "is_bot", (0, 1), 0.2, 42)
+    share = _majority_share(parts.where("part = 'test'"), "is_bot")
+    # Weighted F1 of always predicting the majority label: only that label scores,
+    # with precision = share and recall = 1.
+    base_f1 = share * (2 * share / (share + 1))
+    assert chosen.f1 > base_f1
+    assert PipelineModel.load(path) is not None
+
+
+def test_accident_model_beats_majority(spark, mid_dir):
+    drivers = spark.read.parquet(f"{mid_dir}/drivers.parquet")
+    _, test = keyed_split(drivers, "driver_id", 20)
+    row = dr.accident_model(spark, mid_dir).first()
+    assert row.accuracy > _majority_share(test, "has_car_accident")
+    assert (row.max_depth, row.max_iter, row.max_bins) in {
+        (d, i, b) for d in (3, 5) for i in (20, 30) for b in (16, 32)}
+
+
+def test_rmse_equals_mllib(spark, mid_dir):
+    from pyspark.ml.evaluation import RegressionEvaluator
+    credit = spark.read.parquet(f"{mid_dir}/credit.parquet").withColumn(
+        "prediction", F.col("salary") * 4.0)
+    mine = cr.rule_rmse(spark, mid_dir).first()
+    ev = RegressionEvaluator(labelCol="credit_amount", predictionCol="prediction")
+    assert abs(mine.rmse - ev.evaluate(credit)) < 1e-6 * mine.rmse
+    assert abs(mine.mae - ev.setMetricName("mae").evaluate(credit)) < 1e-6 * mine.mae
