@@ -177,11 +177,11 @@ def verify(df: DataFrame, checks: list[Check]) -> tuple[DataFrame, DataFrame]:
         ok = F.coalesce(k.assertion(F.col("value")), F.lit(False))
         status = F.when(F.col("constraint") == name,
                         F.when(ok, F.lit("Success")).otherwise(F.lit("Failure"))).otherwise(status)
-    judged = values.withColumn("constraint_status", status)
+    evaluated = values.withColumn("constraint_status", status)
     per_check = Window.partitionBy("check")
-    verdicts = judged.withColumn(
+    verdicts = evaluated.withColumn(
         "check_status",
         F.when(F.min(F.when(F.col("constraint_status") == "Success", 1).otherwise(0))
                .over(per_check) == 1, F.lit("Success")).otherwise(F.col("check_level")))
     return (verdicts.select(*VERDICT_COLUMNS),
-            judged.select(*METRIC_COLUMNS).distinct())
+            evaluated.select(*METRIC_COLUMNS).distinct())
