@@ -268,6 +268,43 @@ FROM shop_clients
 """
 
 
+# --------------------------------------------------------------- card issues
+
+def card_problems(clients: DataFrame, digits: int = 16) -> DataFrame:
+    """Client rows whose card number is not ``digits`` digits once spaces are removed.
+
+    ``issue`` is the first that applies: 'missing' (NULL), 'empty' (nothing
+    but spaces), 'not_digits' (any other character), 'too_short',
+    'too_long'. Valid cards are absent.
+    """
+    compact = F.regexp_replace(F.col("card_number"), " ", "")
+    issue = (F.when(F.col("card_number").isNull(), F.lit("missing"))
+             .when(compact == "", F.lit("empty"))
+             .when(~compact.rlike(r"^[0-9]+$"), F.lit("not_digits"))
+             .when(F.length(compact) < digits, F.lit("too_short"))
+             .when(F.length(compact) > digits, F.lit("too_long")))
+    return (clients.select("id", "card_number", issue.alias("issue"))
+            .where(F.col("issue").isNotNull()))
+
+
+def client_card_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client rows whose card number is not 16 digits after removing spaces."""
+    return card_problems(read_table(spark, data_dir, "shop_clients"))
+
+
+CLIENT_CARD_ISSUES_SQL = """
+SELECT id, card_number, issue FROM (
+  SELECT id, card_number,
+         CASE WHEN card_number IS NULL THEN 'missing'
+              WHEN replace(card_number, ' ', '') = '' THEN 'empty'
+              WHEN NOT regexp_full_match(replace(card_number, ' ', ''), '[0-9]+') THEN 'not_digits'
+              WHEN length(replace(card_number, ' ', '')) < 16 THEN 'too_short'
+              WHEN length(replace(card_number, ' ', '')) > 16 THEN 'too_long' END AS issue
+  FROM shop_clients) t
+WHERE issue IS NOT NULL
+"""
+
+
 # ------------------------------------------------------- approximate distinct
 
 def distinct_estimates(clients: DataFrame, rsd: float = 0.005) -> DataFrame:

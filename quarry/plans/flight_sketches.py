@@ -40,6 +40,21 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_quantiles(read_table(spark, data_dir, "flights"))
 
 
+def carrier_month_delay_quantiles(flights: DataFrame) -> DataFrame:
+    """Exact leg counts and approximate p50/p90/p99 departure delay per carrier and month."""
+    q = approx_quantiles("DEPARTURE_DELAY", [0.5, 0.9, 0.99], max_rank_error=0.01)
+    return (flights.where(F.col("DEPARTURE_DELAY").isNotNull())
+            .groupBy("AIRLINE", "MONTH")
+            .agg(F.count(F.lit(1)).alias("legs"), q.alias("_q"))
+            .select("AIRLINE", "MONTH", "legs", F.col("_q")[0].alias("p50"),
+                    F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")))
+
+
+def carrier_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate departure-delay percentiles per carrier code and month."""
+    return carrier_month_delay_quantiles(read_table(spark, data_dir, "flights"))
+
+
 def frequent_aircraft(flights: DataFrame, phi: float = 0.001, epsilon: float = 0.0002) -> DataFrame:
     """Tail numbers flying at least ``phi`` of all tail-numbered legs."""
     return heavy_hitters(flights, "TAIL_NUMBER", phi, epsilon).select(

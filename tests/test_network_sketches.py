@@ -96,3 +96,20 @@ def test_frequent_aircraft_guarantees(spark, request, which):
     for tail, est in got.items():
         assert exact[tail] >= (phi - eps) * n
         assert abs(est - exact[tail]) <= eps * n
+
+
+def test_carrier_month_quantiles_within_rank_bounds(spark, mid_dir):
+    delays = {}
+    for r in _flights(spark, mid_dir).where("DEPARTURE_DELAY IS NOT NULL").select(
+            "AIRLINE", "MONTH", "DEPARTURE_DELAY").collect():
+        delays.setdefault((r.AIRLINE, r.MONTH), []).append(r.DEPARTURE_DELAY)
+    got = fs.carrier_delay_quantiles(spark, mid_dir).collect()
+    assert len(got) == len(delays)
+    for r in got:
+        values = sorted(delays[(r.AIRLINE, r.MONTH)])
+        n = len(values)
+        assert r.legs == n
+        for q, v in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v)
+            assert lo <= q * n + 0.01 * n + 1 and hi >= q * n - 0.01 * n - 1

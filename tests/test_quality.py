@@ -100,3 +100,18 @@ def test_vectorized_mask_equals_native(spark, odd_dir):
     both = cl.masked_cards(clients).withColumn(
         "vectorized", mask_middle_vectorized("card_number"))
     assert both.where(~F.col("hidden").eqNullSafe(F.col("vectorized"))).count() == 0
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_card_issues_match_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same(cl.client_card_issues(spark, data_dir), cl.CLIENT_CARD_ISSUES_SQL, data_dir)
+
+
+def test_card_issue_kinds(spark):
+    # Made-up card numbers, one per kind of problem plus two valid ones.
+    rows = [(1, None), (2, "   "), (3, "1234-5678-9012-3456"), (4, "123"),
+            (5, "12345678901234567"), (6, "1234567890123456"), (7, "1234 5678 9012 3456")]
+    df = spark.createDataFrame(rows, "id bigint, card_number string")
+    got = {r.id: r.issue for r in cl.card_problems(df).collect()}
+    assert got == {1: "missing", 2: "empty", 3: "not_digits", 4: "too_short", 5: "too_long"}
