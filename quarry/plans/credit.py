@@ -45,7 +45,6 @@ def inner_part() -> F.Column:
 
 def closure_search(credit: DataFrame, depths=(2, 3, 4, 5), bins=(2, 3, 4)):
     train, test = split_credit(credit)
-    train = train.cache()
     rf = RandomForestClassifier(labelCol="is_credit_closed", seed=SEED)
     pipe = feature_pipeline(CLOSURE_FEATURES, ["sex"], rf, sql=MARRIED_AS_FLAG)
     evaluator = MulticlassClassificationEvaluator(labelCol="is_credit_closed",
@@ -91,7 +90,6 @@ def credit_grid_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_model(spark: SparkSession, credit: DataFrame, depths=(5, 6, 7, 8, 9),
                  bins=(4, 5, 6, 7)) -> DataFrame:
     train, test = split_credit(credit)
-    train = train.cache()
     rf = RandomForestRegressor(labelCol="credit_amount", seed=SEED)
     pipe = feature_pipeline(AMOUNT_FEATURES, ["sex"], rf, sql=MARRIED_AS_FLAG)
     evaluator = RegressionEvaluator(labelCol="credit_amount", metricName="rmse")

@@ -30,7 +30,6 @@ CATEGORICAL = ["sex", "car_class"]
 
 def accident_search(drivers: DataFrame) -> tuple[SearchResult, DataFrame]:
     train, test = keyed_split(drivers, "driver_id", 20)
-    train = train.cache()
     gbt = GBTClassifier(labelCol=LABEL, seed=SEED)
     pipe = feature_pipeline(FEATURES, CATEGORICAL, gbt, handle_invalid="keep")
     f1 = MulticlassClassificationEvaluator(labelCol=LABEL, metricName="f1")
