@@ -45,9 +45,10 @@ TARGET_SCHEMA = T.StructType([
     T.StructField("dimension", T.StringType()),
     T.StructField("resident_cnt", T.IntegerType()),
 ])
-# Target rows that also remember which fetch produced them (streaming upsert).
+# Target rows that also remember which fetch produced them (newer-wins upserts);
+# fetch times are kept without a time zone, as stored.
 TRACKED_SCHEMA = T.StructType(TARGET_SCHEMA.fields + [
-    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
     T.StructField("fetch_id", T.LongType()),
 ])
 
