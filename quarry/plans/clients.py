@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.scalar import mask_middle
 from quarry.operators import quality as dq
 from quarry.operators.relational import non_null_share, share_if
+from quarry.operators.sketches import approx_distinct
 from quarry.sources.files import read_table, write_parquet
 
 # Columns whose completeness the client profile reports.
@@ -307,16 +308,17 @@ WHERE issue IS NOT NULL
 
 # ------------------------------------------------------- approximate distinct
 
-def distinct_estimates(clients: DataFrame, rsd: float = 0.005) -> DataFrame:
+def distinct_estimates(clients: DataFrame, max_relative_error: float = 0.02) -> DataFrame:
     """Exact rows plus HyperLogLog++ estimates of distinct ids and passports.
 
-    One pass with fixed-size sketches per partition, merged at the end; the
-    relative standard deviation ``rsd`` keeps estimates well inside 2%.
+    One pass with fixed-size sketches per partition, merged at the end,
+    sized so each estimate stays within ``max_relative_error``.
     """
     return clients.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("id", rsd).cast("double").alias("distinct_ids"),
-        F.approx_count_distinct("passport_num", rsd).cast("double").alias("distinct_passports"))
+        approx_distinct("id", max_relative_error).cast("double").alias("distinct_ids"),
+        approx_distinct("passport_num", max_relative_error).cast("double")
+        .alias("distinct_passports"))
 
 
 def approx_client_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,3 +80,14 @@ def test_location_stream_in_any_order(spark, mid_dir, tmp_out):
             spark, os.path.join(folder, sub), table, os.path.join(tmp_out, f"ckpt-{sub}")))
     got = table.read().select(*lo.TARGET_SCHEMA.fieldNames())
     assert spark_rows(got) == spark_rows(lo.location_daily_upsert(spark, mid_dir))
+
+
+def test_tip_stream_quarantines_exactly_the_rejects(spark, odd_dir, tmp_out):
+    work = os.path.join(tmp_out, "work")
+    report = sr.streaming_monthly_tips(spark, odd_dir, work)
+    assert report.count() == tx.monthly_tips(spark, odd_dir).count()
+    rejects = spark.read.parquet(os.path.join(work, "taxi_rejects"))
+    raw = spark.read.parquet(f"{odd_dir}/taxi_rides.parquet")
+    want = tx.parse_tip_fields(raw).where("reason IS NOT NULL").select(*raw.columns, "reason")
+    assert rejects.select(*raw.columns, "reason").exceptAll(want).count() == 0
+    assert rejects.count() == want.count()
