@@ -113,3 +113,23 @@ def test_carrier_month_quantiles_within_rank_bounds(spark, mid_dir):
             lo = sum(1 for x in values if x < v)
             hi = sum(1 for x in values if x <= v)
             assert lo <= q * n + 0.01 * n + 1 and hi >= q * n - 0.01 * n - 1
+
+
+def test_heavy_hitters_bounds_hold_when_the_sketch_is_full(spark):
+    from quarry.operators.sketches import heavy_hitters
+    # Made-up keys: a long tail of 600,000 distinct items (far more than the
+    # sketch tracks) plus 40 heavy items and a ramp of 30 medium ones.
+    tail = spark.range(1_200_000).select((F.col("id") % 600_000).cast("string").alias("k"))
+    heavy = spark.range(200_000).select(
+        F.concat(F.lit("H"), (F.col("id") % 40).cast("string")).alias("k"))
+    ramp = spark.range(30 * 31 // 2 * 100).select(F.concat(F.lit("R"), F.floor(
+        (F.sqrt(8 * (F.col("id") / 100) + 1) - 1) / 2).cast("int").cast("string")).alias("k"))
+    df = tail.unionByName(heavy).unionByName(ramp).repartition(8)
+    phi, eps = 0.001, 0.0002
+    got = {r.item: r.est_count for r in heavy_hitters(df, "k", phi, eps).collect()}
+    n = df.count()
+    exact = {r.k: r["count"] for r in
+             df.groupBy("k").count().where(F.col("count") >= (phi - eps) * n).collect()}
+    assert all(k in got for k, c in exact.items() if c >= phi * n)
+    assert all(k in exact for k in got)
+    assert all(abs(got[k] - exact[k]) <= eps * n for k in got)
