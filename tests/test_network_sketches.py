@@ -133,3 +133,15 @@ def test_heavy_hitters_bounds_hold_when_the_sketch_is_full(spark):
     assert all(k in got for k, c in exact.items() if c >= phi * n)
     assert all(k in exact for k in got)
     assert all(abs(got[k] - exact[k]) <= eps * n for k in got)
+
+
+def test_distinct_sketch_bound_at_high_cardinality(spark):
+    from quarry.operators.sketches import approx_distinct
+    # Made-up keys: 400,000 distinct values, each repeated twice, in two groups.
+    df = spark.range(800_000).select((F.col("id") % 2).alias("g"),
+                                     (F.col("id") % 400_000).alias("k"))
+    exact = {r.g: r.n for r in df.groupBy("g").agg(F.count_distinct("k").alias("n")).collect()}
+    for err in (0.05, 0.02):
+        got = {r.g: r.est for r in df.groupBy("g").agg(
+            approx_distinct("k", err).alias("est")).collect()}
+        assert all(abs(got[g] - n) <= err * n for g, n in exact.items())
