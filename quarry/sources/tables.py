@@ -14,8 +14,10 @@ version becomes visible only after it is completely written:
 * a commit may carry a ``tag`` (e.g. a streaming batch id); a tag already in
   the log is skipped, so a replayed micro-batch changes nothing.
 
-Each version is clustered by the key (hash-partitioned and sorted), the
-file-level equivalent of ``DISTRIBUTED BY (key)``. One writer at a time is
+Each version is clustered by the key, the file-level equivalent of
+``DISTRIBUTED BY (key)``: a merge already shuffles rows by key, so every
+task writes a key-hash slice sorted by key (``buckets`` forces a fixed
+number of slices at the cost of one more shuffle). One writer at a time is
 assumed; readers never block.
 """
 
@@ -46,7 +48,7 @@ class BadKeyError(ValueError):
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType,
-                 buckets: int = 8):
+                 buckets: int | None = None):
         self.spark, self.root, self.key, self.schema = spark, root.rstrip("/"), key, schema
         self.buckets = buckets
 
@@ -90,9 +92,10 @@ class KeyedTable:
             head = self._head()
         version = 1 if head is None else head[0] + 1
         path = f"{self.root}/v{version:010d}"
-        (rows.select(*[f.name for f in self.schema.fields])
-         .repartition(self.buckets, self.key).sortWithinPartitions(self.key)
-         .write.mode("overwrite").parquet(path))
+        rows = rows.select(*[f.name for f in self.schema.fields])
+        if self.buckets:
+            rows = rows.repartition(self.buckets, self.key)
+        rows.sortWithinPartitions(self.key).write.mode("overwrite").parquet(path)
         entry = self.spark.createDataFrame(
             [(version, path, tag, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             LOG_SCHEMA)
