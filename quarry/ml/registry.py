@@ -76,16 +76,20 @@ def learner_params(model: PipelineModel) -> dict[str, str]:
 
 
 class ModelRegistry:
+    """Run table and model store under one root folder (append-only Parquet tables)."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
     def runs(self) -> DataFrame:
+        """Every logged run (empty before the first)."""
         try:
             return self.spark.read.schema(RUN_SCHEMA).parquet(f"{self.root}/runs")
         except AnalysisException:
             return self.spark.createDataFrame([], RUN_SCHEMA)
 
     def stage_changes(self) -> DataFrame:
+        """Every stage change of every version, in append order."""
         try:
             return self.spark.read.schema(STAGE_SCHEMA).parquet(f"{self.root}/stages")
         except AnalysisException:
@@ -96,6 +100,7 @@ class ModelRegistry:
         return 1 if v is None else int(v) + 1
 
     def set_stage(self, name: str, version: int, stage: str) -> None:
+        """Move a version to a stage (e.g. promote it to 'Production')."""
         row = self.spark.createDataFrame([(name, int(version), stage, _now())], STAGE_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/stages")
 
@@ -139,4 +144,5 @@ class ModelRegistry:
         return int(hit.h.version), hit.h.model_path
 
     def load(self, name: str, stage: str) -> PipelineModel:
+        """The fitted pipeline of the newest version of ``name`` in ``stage``."""
         return PipelineModel.load(self.latest(name, stage)[1])

@@ -67,12 +67,16 @@ def params_text(param_map: dict[Param, object]) -> str:
 
 @dataclass
 class Trial:
+    """One grid point and its validation metric."""
+
     params: dict
     metric: float
 
 
 @dataclass
 class SearchResult:
+    """All trials, the index of the winner and the winner refit on all training rows."""
+
     trials: list[Trial]
     best_index: int
     model: PipelineModel

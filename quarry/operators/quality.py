@@ -39,6 +39,7 @@ class Metric:
 
 
 def size() -> Metric:
+    """Row count."""
     return Metric("Dataset", "*", "Size", F.count(F.lit(1)).cast("double"))
 
 
@@ -53,6 +54,7 @@ def compliance(instance: str, predicate: Column) -> Metric:
 
 
 def maximum(column: str) -> Metric:
+    """Largest non-NULL value."""
     return Metric("Column", column, "Maximum", F.max(column).cast("double"))
 
 
@@ -119,6 +121,8 @@ class Constraint:
 
 @dataclass
 class Check:
+    """A named group of constraints; a failure gives the group its level."""
+
     name: str
     level: str  # 'Warning' or 'Error'
     constraints: list[Constraint] = field(default_factory=list)

@@ -38,12 +38,14 @@ def split_credit(credit: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def inner_part() -> F.Column:
+    """Inner train/validation part of a training row (salted key hash)."""
     return keyed_part("client_id", 20, salt="inner:")
 
 
 # ------------------------------------------------------------------ closure
 
 def closure_search(credit: DataFrame, depths=(2, 3, 4, 5), bins=(2, 3, 4)):
+    """(search result, test rows, accuracy evaluator) of the closure forest."""
     train, test = split_credit(credit)
     rf = RandomForestClassifier(labelCol="is_credit_closed", seed=SEED)
     pipe = feature_pipeline(CLOSURE_FEATURES, ["sex"], rf, sql=MARRIED_AS_FLAG)
@@ -59,6 +61,7 @@ def _param(trial, name):
 
 
 def closure_model(spark: SparkSession, credit: DataFrame) -> DataFrame:
+    """Winning depth and bins with the refit model's test accuracy."""
     result, test, evaluator = closure_search(credit)
     acc = evaluator.evaluate(result.model.transform(test))
     return spark.createDataFrame(
@@ -73,6 +76,7 @@ def credit_closure_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trials_table(spark: SparkSession, result: SearchResult, names: list[str], metric: str,
                  types: str) -> DataFrame:
+    """One row per grid point: its parameters, metric and whether it won."""
     rows = [tuple(int(_param(t, n)) for n in names) + (float(t.metric), i == result.best_index)
             for i, t in enumerate(result.trials)]
     return spark.createDataFrame(rows, f"{types}, {metric} double, best boolean")
@@ -89,6 +93,7 @@ def credit_grid_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_model(spark: SparkSession, credit: DataFrame, depths=(5, 6, 7, 8, 9),
                  bins=(4, 5, 6, 7)) -> DataFrame:
+    """Winning depth and bins of the amount forest with its test RMSE."""
     train, test = split_credit(credit)
     rf = RandomForestRegressor(labelCol="credit_amount", seed=SEED)
     pipe = feature_pipeline(AMOUNT_FEATURES, ["sex"], rf, sql=MARRIED_AS_FLAG)
@@ -142,6 +147,7 @@ FROM credit JOIN codes USING (sex)
 # ------------------------------------------------------------ keyed split
 
 def split_table(credit: DataFrame) -> DataFrame:
+    """client_id and its part, 'train' or 'test'."""
     return credit.select("client_id", keyed_part("client_id", 20).alias("part"))
 
 

@@ -29,6 +29,7 @@ CATEGORICAL = ["sex", "car_class"]
 
 
 def accident_search(drivers: DataFrame) -> tuple[SearchResult, DataFrame]:
+    """Grid search of the accident GBT on the training part; returns it and the test rows."""
     train, test = keyed_split(drivers, "driver_id", 20)
     gbt = GBTClassifier(labelCol=LABEL, seed=SEED)
     pipe = feature_pipeline(FEATURES, CATEGORICAL, gbt, handle_invalid="keep")
@@ -42,6 +43,7 @@ def _p(trial, name):
 
 
 def held_out_metrics(model, test: DataFrame) -> dict:
+    """Accuracy and support-weighted F1, precision and recall on ``test``."""
     scored = model.transform(test)
     m = class_metrics(confusion(scored, F.col(LABEL).cast("double"), "prediction")).first()
     return {k: float(m[k]) for k in ("accuracy", "f1", "weighted_precision", "weighted_recall")}

@@ -16,6 +16,7 @@ REASON_CODES = ["A", "B", "C", "D"]
 
 
 def profile_metrics(columns: list[str]) -> list[dq.Metric]:
+    """Size, completeness, compliance and whole-row uniqueness of the flights table."""
     cancelled = F.coalesce(F.col("CANCELLED") == 1, F.lit(False))
     metrics = [dq.size()]
     metrics += [dq.completeness(c) for c in PROFILE_COMPLETENESS]
@@ -57,6 +58,7 @@ UNION ALL SELECT 'Column', 'all columns', 'Uniqueness',
 
 
 def flight_check_suite() -> list[dq.Check]:
+    """Key completeness (Error) and value checks (Warning) of the flights table."""
     return [
         dq.Check("Flights Keys", "Error", [
             dq.is_complete("ORIGIN_AIRPORT"), dq.is_complete("DESTINATION_AIRPORT"),

@@ -105,6 +105,7 @@ def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_routes_job(spark: SparkSession, flights_path: str, result_path: str) -> None:
+    """Write the top routes as one Parquet file, replacing the path."""
     result = busiest_routes(read_parquet(spark, flights_path))
     write_single_file(result, result_path,
                       sort_by=[F.desc("tail_count"), "ORIGIN_AIRPORT", "DESTINATION_AIRPORT"])
@@ -141,6 +142,7 @@ def airport_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_delays_job(spark: SparkSession, flights_path: str, result_path: str) -> None:
+    """Write the extreme-delay statistics as one Parquet file, replacing the path."""
     result = extreme_delay_stats(read_parquet(spark, flights_path))
     write_single_file(result, result_path, sort_by=["ORIGIN_AIRPORT"])
 

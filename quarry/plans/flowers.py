@@ -61,6 +61,7 @@ def fit_tree(flowers: DataFrame):
 
 
 def tree_predictions(flowers: DataFrame) -> DataFrame:
+    """sample_id, type, predicted code and held_out flag for every flower."""
     rows, model = fit_tree(flowers)
     return model.transform(rows).select("sample_id", "type", "prediction", "held_out")
 

@@ -99,6 +99,7 @@ def current_locations(pages: DataFrame) -> DataFrame:
 
 
 def snapshot(pages: DataFrame) -> DataFrame:
+    """The current version of every location with its fetch time."""
     return current_locations(pages).select("id", "name", "type", "dimension", "url", "created",
                                            "resident_cnt", "fetched_at")
 

@@ -81,6 +81,7 @@ def tip_report(sums: DataFrame) -> DataFrame:
 
 
 def mean_tips_2020(raw: DataFrame, **fields) -> DataFrame:
+    """The 2020 tip report (unsorted) from raw records."""
     return tip_report(tip_sums(labelled_tips(raw, 2020, **fields)))
 
 

@@ -27,10 +27,12 @@ import urllib.request
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-FETCH_SCHEMA = "fetch_id bigint, page int, fetched_at timestamp, status int, body string"
+FETCH_SCHEMA = "fetch_id bigint, page int, fetched_at timestamp_ntz, status int, body string"
 
 
 class PagedApiSource(DataSource):
+    """Data source ``paged_api``: one row per fetched page (options ``url``, ``pages``)."""
+
     @classmethod
     def name(cls) -> str:
         return "paged_api"
@@ -43,6 +45,8 @@ class PagedApiSource(DataSource):
 
 
 class PagedApiReader(DataSourceReader):
+    """Plans one input partition per page and fetches it on an executor."""
+
     def __init__(self, options):
         self.url = options["url"]
         self.pages = int(options["pages"])

@@ -47,6 +47,8 @@ class BadKeyError(ValueError):
 
 
 class KeyedTable:
+    """A table keyed by one column with atomic, repeatable commits (see module notes)."""
+
     def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType,
                  buckets: int | None = None):
         self.spark, self.root, self.key, self.schema = spark, root.rstrip("/"), key, schema
@@ -67,14 +69,17 @@ class KeyedTable:
         return None if row.h is None else (row.h.version, row.h.path)
 
     def has_tag(self, tag: str) -> bool:
+        """Whether a commit with this tag is already in the log."""
         log = self._log()
         return log is not None and not log.where(F.col("tag") == tag).isEmpty()
 
     def exists(self) -> bool:
+        """Whether the table has a committed version."""
         return self._head() is not None
 
     # ------------------------------------------------------------------ read
     def read(self, head: tuple[int, str] | None = None) -> DataFrame:
+        """The newest committed version (or the given log head)."""
         head = head or self._head()
         if head is None:
             raise FileNotFoundError(f"table {self.root} has no committed version")
