@@ -17,12 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import bounded_broadcast
-from quarry.session import checkpoint_root
-
-
-def _stable(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from quarry.session import checkpointed as _stable
 
 
 def bfs_hops(edges: DataFrame, source, src: str = "src", dst: str = "dst",

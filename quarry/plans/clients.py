@@ -14,6 +14,7 @@ from quarry.functions.scalar import mask_middle
 from quarry.operators import quality as dq
 from quarry.operators.relational import non_null_share, share_if
 from quarry.operators.sketches import approx_distinct
+from quarry.session import checkpointed
 from quarry.sources.files import read_table, write_parquet
 
 # Columns whose completeness the client profile reports.
@@ -168,13 +169,11 @@ def client_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_quarantine_job(spark: SparkSession, data_path: str, clean_path: str,
                           quarantine_path: str) -> None:
     """Publish clean rows and quarantine the rest, with their reasons."""
-    tagged = tag_clients(spark.read.parquet(data_path)).cache()
-    try:
-        tagged.where(F.size("reasons") == 0).drop("reasons") \
-            .write.mode("overwrite").parquet(clean_path)
-        tagged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        tagged.unpersist()
+    # Tagged once (one shuffle by id); both outputs read the checkpointed rows.
+    tagged = checkpointed(tag_clients(spark.read.parquet(data_path)))
+    tagged.where(F.size("reasons") == 0).drop("reasons") \
+        .write.mode("overwrite").parquet(clean_path)
+    tagged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
 
 
 CLIENT_QUARANTINE_SQL = """

@@ -20,6 +20,7 @@ from quarry.functions.scalar import (cents_to_decimal, decode_payment, format_tw
                                      parse_double_text, parse_int_text, parse_timestamp_text,
                                      year_range)
 from quarry.operators import quality as dq
+from quarry.session import checkpointed
 from quarry.sources.files import read_csv_text, read_table, write_csv_report, write_parquet
 
 # Raw export columns in file order (position 0 first).
@@ -102,19 +103,18 @@ def monthly_tips_job(spark: SparkSession, csv_path: str, report_path: str,
     cols = raw.columns
     fields = {"pickup": cols[PICKUP_POS], "payment": cols[PAYMENT_POS], "tip": cols[TIP_POS]}
     narrow = raw.select(*[F.col(c) for c in fields.values()])
-    parsed = parse_tip_fields(narrow, **fields).cache()
-    try:
-        (parsed.where(F.col("reason").isNotNull())
-         .select(*fields.values(), "reason").write.mode("overwrite").parquet(quarantine_path))
-        accepted = parsed.where(F.col("reason").isNull() & year_range("pickup_at", 2020))
-        tips = (accepted.withColumn("Payment_type", decode_payment("payment_code"))
-                .where(F.col("Payment_type").isNotNull())
-                .select(month_bucket("pickup_at").alias("Month"), "Payment_type", "tip"))
-        write_csv_report(tip_report(tip_sums(tips)), report_path,
-                         sort_by=["Month", "Payment_type"],
-                         header_names=["Month", "Payment type", "Tips average amount"])
-    finally:
-        parsed.unpersist()
+    # The text is parsed once; both outputs read the parsed rows back from the
+    # shared checkpoint folder instead of parsing the CSV twice or caching it.
+    parsed = checkpointed(parse_tip_fields(narrow, **fields))
+    (parsed.where(F.col("reason").isNotNull())
+     .select(*fields.values(), "reason").write.mode("overwrite").parquet(quarantine_path))
+    accepted = parsed.where(F.col("reason").isNull() & year_range("pickup_at", 2020))
+    tips = (accepted.withColumn("Payment_type", decode_payment("payment_code"))
+            .where(F.col("Payment_type").isNotNull())
+            .select(month_bucket("pickup_at").alias("Month"), "Payment_type", "tip"))
+    write_csv_report(tip_report(tip_sums(tips)), report_path,
+                     sort_by=["Month", "Payment_type"],
+                     header_names=["Month", "Payment type", "Tips average amount"])
 
 
 _PICKUP_SQL = (r"CASE WHEN regexp_full_match(tpep_pickup_datetime, "

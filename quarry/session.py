@@ -69,6 +69,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df):
+    """``df`` materialised in the shared checkpoint folder, with its lineage cut.
+
+    Used where one computed input feeds several outputs or iterations: the
+    rows are written once to reliable storage (never executor memory or a
+    local checkpoint), so a lost executor's part is re-read, not recomputed.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/quarry/{name}-{uuid.uuid4().hex[:12]}"
