@@ -130,3 +130,20 @@ def test_orphan_origin_law(spark, mid_dir):
 def test_route_reliability_matches_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_same(fl.route_reliability(spark, data_dir), fl.ROUTE_RELIABILITY_SQL, data_dir)
+
+
+def test_salted_per_group_top_k_is_exact_on_a_hot_group(spark):
+    from pyspark.sql import Window
+    from quarry.operators.relational import top_k_per_group
+    # Made-up counts: group 'hot' has 5,000 items with many tied counts, two small groups.
+    hot = spark.range(5000).select(F.lit("hot").alias("g"),
+                                   F.format_string("i%05d", "id").alias("item"),
+                                   (F.col("id") % 7).alias("n"))
+    small = spark.createDataFrame([("a", "x", 3), ("a", "y", 3), ("b", "z", 1)],
+                                  "g string, item string, n long")
+    df = hot.unionByName(small)
+    order = [F.desc("n"), F.asc("item")]
+    got = top_k_per_group(df, ["g"], order, 3, salt_col="item").select("g", "item", "n", "rank")
+    w = Window.partitionBy("g").orderBy(*order)
+    want = df.withColumn("rank", F.row_number().over(w)).where("rank <= 3")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
