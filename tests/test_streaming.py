@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import spark_rows
 from quarry.plans import flights as fl
@@ -91,3 +92,18 @@ def test_tip_stream_quarantines_exactly_the_rejects(spark, odd_dir, tmp_out):
     want = tx.parse_tip_fields(raw).where("reason IS NOT NULL").select(*raw.columns, "reason")
     assert rejects.select(*raw.columns, "reason").exceptAll(want).count() == 0
     assert rejects.count() == want.count()
+
+
+def test_scorecard_counts_late_months_across_restarts(spark, mid_dir, tmp_out):
+    flights = spark.read.parquet(f"{mid_dir}/flights.parquet")
+    incoming = os.path.join(tmp_out, "incoming")
+    table = KeyedTable(spark, os.path.join(tmp_out, "scorecard"), "AIRLINE_NAME",
+                       fl.airline_scorecard(spark, mid_dir).schema)
+    airlines = spark.read.parquet(f"{mid_dir}/airlines.parquet")
+    ckpt = os.path.join(tmp_out, "ckpt")
+    # Later months arrive first; each arrival is followed by a restart of the stream.
+    for month_range in [(10, 12), (5, 9), (1, 4)]:
+        part = flights.where(F.col("MONTH").between(*month_range))
+        part.coalesce(1).write.mode("append").parquet(incoming)
+        sr.run_until_caught_up(sr.scorecard_stream(spark, incoming, airlines, table, ckpt))
+    assert spark_rows(table.read()) == spark_rows(fl.airline_scorecard(spark, mid_dir))
