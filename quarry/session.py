@@ -16,12 +16,18 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str | None = None, app_name: str = "quarry",
                   shuffle_partitions: int | None = None,
+                  partition_bytes: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session tuned for the report and model jobs.
 
     AQE is on so shuffle partitions coalesce and skewed join partitions are
     split at run time; the session time zone is UTC so text timestamps parse
     the same on every executor; the web UI is off for batch runs.
+
+    ``shuffle_partitions`` is the initial shuffle width (AQE coalesces it
+    down); on a large cluster set it high, e.g. input bytes / 256 MB.
+    ``partition_bytes`` sets both the scan split size and AQE's target
+    shuffle partition size, so every task's share fits executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -40,6 +46,9 @@ def build_session(master: str | None = None, app_name: str = "quarry",
     }
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if partition_bytes is not None:
+        conf["spark.sql.files.maxPartitionBytes"] = str(partition_bytes)
+        conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(partition_bytes)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
