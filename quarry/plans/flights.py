@@ -163,38 +163,32 @@ GROUP BY ORIGIN_AIRPORT
 
 # -------------------------------------------------------------- flight details
 
-def _airport_role(airports: DataFrame, role: str) -> DataFrame:
-    return airports.select(
-        F.col("IATA_CODE").alias(f"_{role}_code"),
-        F.col("COUNTRY").alias(f"{role}_COUNTRY"),
-        F.col("AIRPORT").alias(f"{role}_AIRPORT_NAME"),
-        F.col("LATITUDE").alias(f"{role}_LATITUDE"),
-        F.col("LONGITUDE").alias(f"{role}_LONGITUDE"))
+AIRPORT_ATTRIBUTES = [("COUNTRY", "COUNTRY"), ("AIRPORT", "AIRPORT_NAME"),
+                      ("LATITUDE", "LATITUDE"), ("LONGITUDE", "LONGITUDE")]
 
 
 def enrich_legs(flights: DataFrame, airlines: DataFrame, airports: DataFrame,
                 airline_code_only: bool = False) -> DataFrame:
     """Star join: each leg with its carrier name and both airports' attributes.
 
-    The airports dimension plays two roles (origin and destination); both
-    joins read the same broadcast, which Spark reuses. Inner joins drop legs
-    whose codes are unknown. ``airline_code_only`` returns the carrier code
-    in ``AIRLINE_NAME`` instead of the name.
+    The airports dimension plays two roles (origin and destination): the
+    same size-checked projection is joined under two aliases. Inner joins
+    drop legs whose codes are unknown. ``airline_code_only`` returns the
+    carrier code in ``AIRLINE_NAME`` instead of the name.
     """
     al = bounded_broadcast(airlines.select(F.col("IATA_CODE").alias("_al_code"),
                                            F.col("AIRLINE").alias("_al_name")))
-    ap = bounded_broadcast(airports)
-    origin, dest = _airport_role(ap, "ORIGIN"), _airport_role(ap, "DESTINATION")
+    ap = bounded_broadcast(airports.select("IATA_CODE", *[c for c, _ in AIRPORT_ATTRIBUTES]))
+    origin, dest = ap.alias("origin"), ap.alias("dest")
     legs = flights.select("AIRLINE", "TAIL_NUMBER", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
     joined = (legs.join(al, legs["AIRLINE"] == al["_al_code"])
-              .join(origin, F.col("ORIGIN_AIRPORT") == F.col("_ORIGIN_code"))
-              .join(dest, F.col("DESTINATION_AIRPORT") == F.col("_DESTINATION_code")))
+              .join(origin, F.col("ORIGIN_AIRPORT") == F.col("origin.IATA_CODE"))
+              .join(dest, F.col("DESTINATION_AIRPORT") == F.col("dest.IATA_CODE")))
     name = F.col("AIRLINE") if airline_code_only else F.col("_al_name")
     return joined.select(
         name.alias("AIRLINE_NAME"), "TAIL_NUMBER",
-        "ORIGIN_COUNTRY", "ORIGIN_AIRPORT_NAME", "ORIGIN_LATITUDE", "ORIGIN_LONGITUDE",
-        "DESTINATION_COUNTRY", "DESTINATION_AIRPORT_NAME", "DESTINATION_LATITUDE",
-        "DESTINATION_LONGITUDE")
+        *[F.col(f"origin.{c}").alias(f"ORIGIN_{n}") for c, n in AIRPORT_ATTRIBUTES],
+        *[F.col(f"dest.{c}").alias(f"DESTINATION_{n}") for c, n in AIRPORT_ATTRIBUTES])
 
 
 def flight_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,11 +409,12 @@ FROM airports a
 def country_pairs(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Legs and mean distance between the countries of both airports of a leg."""
     ap = bounded_broadcast(airports.select("IATA_CODE", "COUNTRY"))
-    o = ap.select(F.col("IATA_CODE").alias("_o"), F.col("COUNTRY").alias("origin_country"))
-    d = ap.select(F.col("IATA_CODE").alias("_d"), F.col("COUNTRY").alias("destination_country"))
+    o, d = ap.alias("o"), ap.alias("d")
     legs = flights.select("ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "DISTANCE")
-    joined = (legs.join(o, legs["ORIGIN_AIRPORT"] == o["_o"])
-              .join(d, F.col("DESTINATION_AIRPORT") == d["_d"]))
+    joined = (legs.join(o, legs["ORIGIN_AIRPORT"] == F.col("o.IATA_CODE"))
+              .join(d, F.col("DESTINATION_AIRPORT") == F.col("d.IATA_CODE"))
+              .select(F.col("o.COUNTRY").alias("origin_country"),
+                      F.col("d.COUNTRY").alias("destination_country"), "DISTANCE"))
     return (joined.groupBy("origin_country", "destination_country")
             .agg(F.count(F.lit(1)).alias("legs"), F.avg("DISTANCE").alias("avg_distance")))
 

@@ -147,3 +147,9 @@ def test_salted_per_group_top_k_is_exact_on_a_hot_group(spark):
     w = Window.partitionBy("g").orderBy(*order)
     want = df.withColumn("rank", F.row_number().over(w)).where("rank <= 3")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_airports_broadcast_once_for_both_roles(spark, small_dir):
+    df = fl.country_route_matrix(spark, small_dir)
+    df.collect()
+    assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
