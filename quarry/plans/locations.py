@@ -27,7 +27,9 @@ LOCATION_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("type", T.StringType()),
     T.StructField("dimension", T.StringType()),
-    T.StructField("residents", T.ArrayType(T.StringType())),
+    # Only the number of residents is used: the list is kept as raw JSON text
+    # and counted, instead of materialising every resident URL.
+    T.StructField("residents", T.StringType()),
     T.StructField("url", T.StringType()),
     T.StructField("created", T.StringType()),
 ])
@@ -88,7 +90,7 @@ def location_versions(pages: DataFrame) -> DataFrame:
         "fetch_id", "page", "fetched_at",
         F.posexplode("doc.results").alias("position", "loc")).select(
         "fetch_id", "page", "fetched_at", "position", "loc.*").withColumn(
-        "resident_cnt", F.coalesce(F.array_size("residents"), F.lit(0)).cast("int")).drop(
+        "resident_cnt", F.coalesce(F.json_array_length("residents"), F.lit(0)).cast("int")).drop(
         "residents")
 
 
