@@ -58,7 +58,8 @@ def _session_is_utc() -> bool:
     from pyspark.sql import SparkSession
     spark = SparkSession.getActiveSession()
     tz = spark.conf.get("spark.sql.session.timeZone", "UTC") if spark else "UTC"
-    return tz in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00")
+    return tz in ("UTC", "Etc/UTC", "UCT", "Etc/UCT", "GMT", "Etc/GMT", "Universal", "Zulu",
+                  "Z", "+00:00")
 
 
 def parse_int_text(c: str | Column) -> Column:

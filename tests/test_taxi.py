@@ -113,3 +113,22 @@ def test_csv_jobs(spark, mid_dir, tmp_out):
     tx.taxi_ingest_job(spark, csv_dir, table, q2)
     raw_count = spark.read.parquet(f"{mid_dir}/taxi_rides.parquet").count()
     assert spark.read.parquet(table).count() + spark.read.parquet(q2).count() == raw_count
+
+
+def test_timestamp_parse_is_the_same_in_any_session_zone(spark):
+    from quarry.functions.scalar import parse_timestamp_text
+    # Made-up pickup texts, including a wall-clock time that falls in a
+    # daylight-saving gap of the second zone.
+    texts = ["2020-3-7 9:05:01", "2020-03-08 02:30:00", "2020-02-29 23:59:59",
+             "2019-02-29 10:00:00", "2020-1-1 24:00:00", "2020-06-01 08:30:00.250", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    fast = [r.p for r in df.select(parse_timestamp_text("t").alias("p")).collect()]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        exact = [r.p for r in df.select(parse_timestamp_text("t").alias("p")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert fast == exact
+    assert [p is None for p in fast] == [False, False, False, True, True, True, True]
+    assert fast[1].hour == 2 and fast[1].minute == 30
