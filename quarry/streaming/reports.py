@@ -35,15 +35,23 @@ from quarry.sources.tables import KeyedTable
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
-    """A Parquet table (a folder, or one file) as a stream with the table's schema."""
-    files = spark.read.parquet(path).inputFiles()
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    """A Parquet table (a folder, or one file) as a stream with the table's schema.
+
+    The file stream source reads folders; a table stored as one file is read
+    through its parent folder with a file-name filter. Only paths ending in
+    ``.parquet`` are checked for that case, so a large table folder is not
+    listed an extra time.
+    """
+    static = spark.read.parquet(path)
+    reader = spark.readStream.schema(static.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    single = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
-    if single and path.rstrip("/").endswith(".parquet"):
-        parent, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(parent)
+    clean = path.rstrip("/")
+    if clean.endswith(".parquet"):
+        files = static.inputFiles()
+        name = clean.rsplit("/", 1)[-1]
+        if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+            return reader.option("pathGlobFilter", name).parquet(clean.rsplit("/", 1)[0])
     return reader.parquet(path)
 
 
