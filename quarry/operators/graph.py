@@ -1,14 +1,9 @@
 """Iterative graph operators on edge DataFrames: BFS hop counts and components.
 
-Both iterate joins until a fixpoint. Each round's state is checkpointed to
-the shared checkpoint folder, which cuts the lineage (plans stay small) and
-lets a lost executor's work be re-read instead of recomputed from round one.
-The edge list is de-duplicated first; for route networks it is tiny compared
-with the fact table (bounded by the number of directed airport pairs), and it
-is broadcast when a size check allows.
-
-Rounds are bounded by the graph's diameter (small for route networks); the
-driver only sees one count per round.
+Both iterate joins until nothing changes. Each round's state is written to the
+shared scratch folder, which cuts the lineage (plans stay small) and lets a
+lost executor's work be re-read instead of recomputed from round one. The
+driver only sees a count or a checksum per round.
 """
 
 from __future__ import annotations
@@ -16,61 +11,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import bounded_broadcast
-from quarry.session import checkpointed as _stable
+from quarry.session import discard, stored
 
 
-def bfs_hops(edges: DataFrame, source, src: str = "src", dst: str = "dst",
-             max_rounds: int = 10_000) -> DataFrame:
+def bfs_hops(edges: DataFrame, source, src: str = "src", dst: str = "dst") -> DataFrame:
     """Least number of directed edges from ``source`` to every reachable node.
 
     Returns ``code`` and ``hops`` (the source has 0). Each round expands only
     the newest frontier and drops nodes already reached (an anti-join), so
-    every node is visited once.
+    every node is visited once; the search ends when a round reaches nothing.
     """
-    e = _stable(edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d"))
-                .where(F.col("_s").isNotNull() & F.col("_d").isNotNull()).distinct())
-    e = bounded_broadcast(e)
-    spark = edges.sparkSession
-    visited = _stable(spark.createDataFrame([(source, 0)], "code string, hops int"))
-    frontier = visited
-    for hop in range(1, max_rounds + 1):
-        reached = (frontier.join(e, frontier["code"] == e["_s"])
-                   .select(F.col("_d").alias("code")).distinct()
-                   .join(visited, "code", "left_anti"))
-        reached = _stable(reached.withColumn("hops", F.lit(hop)))
+    e = stored(edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d"))
+               .where(F.col("_s").isNotNull() & F.col("_d").isNotNull()).distinct(), "edges")
+    visited = edges.sparkSession.createDataFrame([(source, 0)], "code string, hops int")
+    frontier, hop = visited, 0
+    while True:
+        hop += 1
+        reached = stored(frontier.join(e, frontier["code"] == e["_s"])
+                         .select(F.col("_d").alias("code")).distinct()
+                         .join(visited, "code", "left_anti")
+                         .withColumn("hops", F.lit(hop)), "reached")
         if reached.isEmpty():
-            break
-        # A union of checkpointed rounds: its lineage stays one level deep.
+            return visited
+        # A union of stored rounds: its lineage stays one level deep.
         visited = visited.unionByName(reached)
         frontier = reached
-    return visited
 
 
-def connected_components(edges: DataFrame, a: str = "a", b: str = "b",
-                         max_rounds: int = 10_000) -> DataFrame:
-    """Undirected components: ``code``, ``component`` (smallest member), ``size``.
+def component_labels(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """The smallest connected node of every node: ``node`` and ``component``.
 
-    Min-label propagation: every node starts with its own code as label and
-    repeatedly takes the smallest label among itself and its neighbours until
-    no label changes.
+    Rewires the edges until every component is a star around its smallest
+    node. A round first points each node's larger neighbours at the smallest
+    node it sees, then does the same for the smaller neighbours; that keeps
+    the components, never adds edges and halves long chains, so the rounds
+    grow with the logarithm of the number of nodes. Minima are taken by
+    aggregation and joined back, so no neighbour list is ever collected and a
+    hub with a third of all edges is reduced before the shuffle.
+    Rows with a null end are ignored; a self-loop makes a node of its own.
     """
-    und = (edges.select(F.col(a).alias("_s"), F.col(b).alias("_d"))
-           .unionByName(edges.select(F.col(b).alias("_s"), F.col(a).alias("_d")))
-           .where(F.col("_s").isNotNull() & F.col("_d").isNotNull()).distinct())
-    und = _stable(und)
-    labels = _stable(und.select(F.col("_s").alias("code")).distinct()
-                     .withColumn("component", F.col("code")))
-    e = bounded_broadcast(und)
-    for _ in range(max_rounds):
-        offers = (labels.join(e, labels["code"] == e["_s"])
-                  .groupBy(F.col("_d").alias("code"))
-                  .agg(F.min("component").alias("_offer")))
-        updated = _stable(labels.join(offers, "code", "left").select(
-            "code", F.least("component", F.coalesce("_offer", "component")).alias("component"),
-            F.coalesce(F.col("_offer") < F.col("component"), F.lit(False)).alias("_changed")))
-        labels = updated.drop("_changed")
-        if updated.where("_changed").isEmpty():
+    pairs = (edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+             .where(F.col(a).isNotNull() & F.col(b).isNotNull()))
+    links = stored(pairs.distinct(), "links")
+    nodes = links.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    state = None
+    stars = links.where("u > v")
+    while True:
+        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m"))
+        least = least.select("u", F.least("u", "m").alias("m"))
+        larger = (both.join(least, "u").where("v > u")
+                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = (larger.join(least, "u")
+                   .select(F.explode(F.array(F.struct("v", "m"), F.struct(F.col("u").alias("v"), "m")))
+                           .alias("e"))
+                   .select(F.col("e.v").alias("u"), F.col("e.m").alias("v"))
+                   .where("u > v").distinct())
+        following = stored(smaller, "stars")
+        mark = following.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state is not None:
+            discard(stars)
+        stars = following
+        if mark == state:
             break
+        state = mark
+    return (nodes.join(stars, nodes["node"] == stars["u"], "left")
+            .select("node", F.coalesce("v", "node").alias("component")))
+
+
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Undirected components: ``code``, ``component`` (smallest member), ``size``."""
+    labels = component_labels(edges, a, b)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component").select("code", "component", "size")
+    return labels.join(sizes, "component").select(F.col("node").alias("code"), "component", "size")

@@ -94,6 +94,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/quarry/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df, name: str = "step"):
+    """``df`` written as Parquet in the shared folder and read back.
+
+    Cuts lineage like ``checkpointed``, in a compressed columnar form: later
+    readers take only the columns they need, and a lost executor costs a
+    re-read instead of a recomputation.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(df) -> None:
+    """Delete the files behind a DataFrame that ``stored`` returned in this run."""
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    for folder in {f.rpartition("/")[0] for f in df.inputFiles()}:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        if f"{root.split(':', 1)[-1].lstrip('/')}/quarry/" in folder:
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` inside a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -145,3 +145,14 @@ def test_distinct_sketch_bound_at_high_cardinality(spark):
         got = {r.g: r.est for r in df.groupBy("g").agg(
             approx_distinct("k", err).alias("est")).collect()}
         assert all(abs(got[g] - n) <= err * n for g, n in exact.items())
+
+
+def test_graph_operators_follow_a_long_chain_to_its_end(spark):
+    # Made-up graph: one chain of 60 nodes in shuffled order and a separate pair.
+    codes = [f"{i * 7919 % 60:03d}" for i in range(60)]
+    edges = spark.createDataFrame([*zip(codes, codes[1:]), ("x", "y")], "src string, dst string")
+    comps = {r.code: (r.component, r.size) for r in connected_components(edges, "src", "dst").collect()}
+    assert comps == {c: ("000", 60) for c in codes} | {"x": ("x", 2), "y": ("x", 2)}
+    chain = spark.createDataFrame([*zip(codes[:9], codes[1:9])], "src string, dst string")
+    hops = {r.code: r.hops for r in bfs_hops(chain, codes[0]).collect()}
+    assert hops == {c: i for i, c in enumerate(codes[:9])}
