@@ -22,9 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.text import batches, identified
+from quarry.llm.text import batches, group_starts, identified, whole_groups
 from quarry.operators.graph import component_labels
-from quarry.session import discard, stored, table_path
+from quarry.session import stored, table_path
 
 BYTES = 8
 SEED = 42
@@ -115,43 +115,22 @@ def forest(marks: np.ndarray, equal: int, max_bits: int) -> tuple[np.ndarray, np
 
 def _links_of_lists(equal: int, max_bits: int, small: int = 6):
     """Links within the lists of a partition that is sorted by list."""
-    def solve(entry: np.ndarray, position: np.ndarray, marks: np.ndarray):
-        new = np.flatnonzero((entry[1:] != entry[:-1]) | (position[1:] != position[:-1])) + 1
-        start = np.concatenate(([0], new))
+    def solve(position: np.ndarray, entry: np.ndarray, marks: np.ndarray):
+        start = group_starts([position, entry])
         size = np.diff(np.append(start, len(entry)))
-        a, b = [], []
         of = np.repeat(size, size)
         rank = np.arange(len(entry)) - np.repeat(start, size)
         for step in range(1, small):  # short lists: neighbours at each distance, all lists at once
             i = np.flatnonzero((of <= small) & (rank + step < of))
-            if len(i):
-                near = linked(marks[i], marks[i + step], equal, max_bits)
-                a.append(marks[i[near]])
-                b.append(marks[i[near] + step])
+            near = linked(marks[i], marks[i + step], equal, max_bits)
+            yield marks[i[near]], marks[i[near] + step]
         for k in np.flatnonzero(size > small):
-            x, y = forest(marks[start[k]:start[k] + size[k]], equal, max_bits)
-            a.append(x)
-            b.append(y)
-        return a, b
+            yield forest(marks[start[k]:start[k] + size[k]], equal, max_bits)
 
     def run(stream):
-        held = None
-        for batch in stream:
-            rows = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)]
-            if held is not None:
-                rows = [np.concatenate(x) for x in zip(held, rows)]
-            last = (rows[0] == rows[0][-1]) & (rows[1] == rows[1][-1]) if len(rows[0]) else []
-            cut = int(np.argmax(last)) if len(last) else 0  # the last list may go on
-            held = [x[cut:] for x in rows]
-            if cut:
-                yield from made(*(x[:cut] for x in rows))
-        if held is not None and len(held[0]):
-            yield from made(*held)
-
-    def made(position, entry, marks):
-        a, b = solve(entry, position, marks.view(np.uint64))
-        if a and sum(map(len, a)):
-            yield pa.record_batch([pa.array(np.concatenate(x).view(np.int64)) for x in (a, b)], ["a", "b"])
+        for position, entry, marks in whole_groups(stream, 2):
+            pairs = zip(*solve(position, entry, marks.view(np.uint64)))
+            yield pa.record_batch([pa.array(np.concatenate(x).view(np.int64)) for x in pairs], ["a", "b"])
     return run
 
 

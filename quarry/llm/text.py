@@ -106,3 +106,30 @@ def batches(stream, max_bytes: int = 8 << 20):
             stop = max(int(np.searchsorted(size, done + max_bytes, side="right")), start + 1)
             yield batch.slice(start, stop - start)
             start = stop
+
+
+def whole_groups(stream, keys: int):
+    """Columns of sorted Arrow batches, cut so that no group of rows is split.
+
+    A group is a run of rows with equal values in the first ``keys`` columns.
+    """
+    held = None
+    for batch in stream:
+        if not batch.num_rows:
+            continue
+        rows = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        if held is not None:
+            rows = [np.concatenate(x) for x in zip(held, rows)]
+        last = np.logical_and.reduce([c == c[-1] for c in rows[:keys]])
+        cut = int(np.argmax(last))  # the last group may go on in the next batch
+        held = [c[cut:] for c in rows]
+        if cut:
+            yield [c[:cut] for c in rows]
+    if held is not None:
+        yield held
+
+
+def group_starts(columns: list[np.ndarray]) -> np.ndarray:
+    """Where each run of equal rows begins."""
+    new = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return np.concatenate(([0], np.flatnonzero(new) + 1))
