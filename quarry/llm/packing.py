@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.text import batches, identified
-from quarry.llm.units import SPLIT_PATTERN, UnitIds, read_ranks
+from quarry.llm.units import rank_encoder
 from quarry.session import table_path
 
 CAPACITY = 1024
@@ -134,11 +134,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY, g
     ``stretch`` windows are filled at once.
     """
     def run(stream):
-        import tiktoken
-
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, special_tokens={},
-                                     mergeable_ranks=read_ranks(ranks_path))
-        encode = UnitIds(lambda units: [encoding.encode_ordinary(u.decode()) for u in units])
+        encode = rank_encoder(ranks_path)
         packer = Packer(capacity, grain, stretch)
         end = np.array([end_id], "<u4")
         schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),

@@ -13,11 +13,11 @@ import re
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.linear import Rows, held_out, labelled_sample, minimise, sigmoid
-from quarry.llm.text import Words, batches, identified
+from quarry.llm.text import Words, batches, identified, text_bytes
 from quarry.session import stored, table_path
 
 #: Terms for groups of people. Within a line, each may stand for any other.
@@ -98,18 +98,23 @@ class ToxicityModel:
     def __init__(self, features: np.ndarray, weights: np.ndarray, intercept: float):
         self.features, self.weights, self.intercept = features, weights, intercept
 
-    def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """``doc_id`` and ``score`` (0 to 1) of every row; null and empty texts have no words."""
+    def score_of(self, text_col: str = "text") -> Column:
+        """The score (0 to 1) of a text column; null and empty texts have no words."""
         features, weights, intercept = self.features, self.weights, self.intercept
 
-        def run(stream):
-            lookup = Lookup(features)
-            for batch in batches(stream):
+        @F.arrow_udf("double")
+        def score(texts: pa.Array) -> pa.Array:
+            lookup, out = Lookup(features), []
+            for batch in batches([pa.record_batch([texts], ["text"])]):
                 doc, found = presence(Words(batch.column("text")), lookup)
                 total = np.bincount(doc, weights[lookup.position(found)], batch.num_rows)
-                yield pa.record_batch([batch.column("doc_id"), pa.array(sigmoid(total + intercept))],
-                                      ["doc_id", "score"])
-        return identified(docs, id_col, text_col).mapInArrow(run, "doc_id long, score double")
+                out.append(sigmoid(total + intercept))
+            return pa.array(np.concatenate(out) if out else np.zeros(0))
+        return score(text_bytes(text_col))
+
+    def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """``doc_id`` and ``score`` of every row."""
+        return docs.select(F.col(id_col).cast("long").alias("doc_id"), self.score_of(text_col).alias("score"))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 5000,
@@ -146,7 +151,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_c
     picked = counts.orderBy(contrast.desc(), "f").limit(most_features).select("f").collect()
     features = np.sort(np.array([r.f for r in picked], np.int64).view(np.uint64))
     if not len(features):
-        return ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), float(np.log(n1 / n0)))
+        return ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), float(np.log((size.get(1, 0) + 0.5) / (size.get(0, 0) + 1.5))))
 
     def project(stream):
         lookup = Lookup(features)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -78,3 +79,13 @@ class UnitIds:
         shift = (np.cumsum(size) - size)[which] - (end - length)
         ids = flat[np.arange(end[-1] if len(end) else 0) + np.repeat(shift, length)]
         return ids, np.concatenate(([0], end))[bounds]
+
+
+@lru_cache(maxsize=1)
+def rank_encoder(path: str) -> UnitIds:
+    """The encoder of a rank file, kept by a Python worker from task to task."""
+    import tiktoken
+
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, special_tokens={},
+                                 mergeable_ranks=read_ranks(path))
+    return UnitIds(lambda units: [encoding.encode_ordinary(u.decode()) for u in units])
