@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -27,21 +28,24 @@ from quarry.session import table_path
 
 #: Token ids of each word, in order. ``pieces`` holds one row for each byte.
 ENCODE_SQL = """
-WITH RECURSIVE merging(word, place, token, step) AS (
-  SELECT word, place, token, 0 FROM pieces
+WITH RECURSIVE merging(word, place, token, done) AS (
+  SELECT word, place, token, false FROM pieces
   UNION ALL
-  SELECT word, place, CASE WHEN pair = best THEN merged ELSE token END, step + 1
+  SELECT word, place, CASE WHEN pair = best THEN merged ELSE token END, best IS NULL
   FROM (
-    SELECT *, min(pair) OVER (PARTITION BY word) AS best, lag(pair) OVER in_order AS pair_before
+    SELECT *, min(pair) OVER (PARTITION BY word) AS best
     FROM (
-      SELECT p.*, m.merged, m.merged::BIGINT << 32 | p.place AS pair
-      FROM (SELECT *, lead(token) OVER (PARTITION BY word ORDER BY place) AS following FROM merging) p
-      LEFT JOIN merges m ON m.first = p.token AND m.second = p.following)
-    WINDOW in_order AS (PARTITION BY word ORDER BY place))
-  WHERE best IS NOT NULL AND pair_before IS DISTINCT FROM best)
-SELECT word, list(token ORDER BY place) AS ids
-FROM merging JOIN (SELECT word, max(step) AS step FROM merging GROUP BY word) USING (word, step)
-GROUP BY word ORDER BY word
+      SELECT n.*, m.merged, m.merged::BIGINT << 32 | n.place AS pair,
+             b.merged::BIGINT << 32 | n.place_before AS pair_before
+      FROM (
+        SELECT *, token::BIGINT << 32 | lead(token) OVER in_order AS pieces_here,
+               lag(token::BIGINT) OVER in_order << 32 | token AS pieces_before,
+               lag(place) OVER in_order AS place_before
+        FROM merging WHERE NOT done WINDOW in_order AS (PARTITION BY word ORDER BY place)) n
+      LEFT JOIN merges m ON m.pieces = n.pieces_here
+      LEFT JOIN merges b ON b.pieces = n.pieces_before))
+  WHERE best IS NULL OR pair_before IS DISTINCT FROM best)
+SELECT word, list(token ORDER BY place) AS ids FROM merging WHERE done GROUP BY word ORDER BY word
 """
 
 #: Bytes of each word's ids, as hexadecimal text.
@@ -54,15 +58,15 @@ FROM coded c JOIN tokens t USING (token) GROUP BY word ORDER BY word
 class SqlBpe:
     """A tokenizer's tables in DuckDB, and the words it has encoded lately."""
 
-    def __init__(self, ranks_path: str, most_words: int = 500_000, at_once: int = 20_000):
+    def __init__(self, ranks_path: str, most_words: int = 1_000_000, at_once: int = 30_000):
         self.ranks = read_ranks(ranks_path)
         self.most, self.at_once, self.known = most_words, at_once, {}
         self.split = regex.compile(SPLIT_PATTERN)
         self.of_byte = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
-        merges = [(self.ranks[t[:i]], self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
+        merges = [(self.ranks[t[:i]] << 32 | self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
                   for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
-        merges = pa.table([pa.array(c, pa.int32()) for c in zip(*merges)], ["first", "second", "merged"])
+        merges = pa.table([pa.array(c, pa.int64()) for c in zip(*merges)], ["pieces", "merged"])
         tokens = pa.table([pa.array(list(self.ranks.values()), pa.int32()),
                            pa.array([t.hex() for t in self.ranks])], ["token", "bytes"])
         for name, rows in (("merges", merges), ("tokens", tokens)):
@@ -100,19 +104,20 @@ class SqlBpe:
                           "token": np.fromiter((t for x in ids for t in x), np.int32, int(size.sum()))})
         return [bytes.fromhex(b) for b in self._query(DECODE_SQL, "coded", coded).column("bytes").to_pylist()]
 
-    def learn(self, units: list[bytes]) -> None:
-        """Encode and decode units of text that aren't known yet: number of ids, ids as text, bytes."""
-        new = [u for u in units if u not in self.known]
-        if len(self.known) + len(new) > self.most:
-            self.known, new = {}, units
-        if not new:
-            return
-        cut = [[w.encode() for w in self.split.findall(u.decode())] for u in new]
-        words = list({w for unit in cut for w in unit})
-        ids = dict(zip(words, self.encode(words)))
-        coded = [[t for w in unit for t in ids[w]] for unit in cut]
-        self.known.update(zip(new, ((len(c), ",".join(map(str, c)), b)
-                                    for c, b in zip(coded, self.decode(coded)))))
+    def units(self, units: list[bytes]) -> list[tuple[int, str, bytes]]:
+        """Number of ids, ids as text and decoded bytes of units of text.
+
+        Words are kept for later batches until the memory is full; the frequent
+        ones come early.
+        """
+        cut = [self.split.findall(u.decode()) for u in units]
+        new = list({w for unit in cut for w in unit if w not in self.known})
+        ids = self.encode([w.encode() for w in new]) if new else []
+        fresh = dict(zip(new, zip(map(len, ids), (",".join(map(str, i)) for i in ids), self.decode(ids)))) if new else {}
+        self.known.update(islice(fresh.items(), max(self.most - len(self.known), 0)))
+        found = [[self.known.get(w) or fresh[w] for w in unit] for unit in cut]
+        return [f[0] if len(f) == 1 else (sum(x[0] for x in f), ",".join([x[1] for x in f]), b"".join([x[2] for x in f]))
+                for f in found]
 
 
 @lru_cache(maxsize=1)
@@ -132,11 +137,9 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
     """
     def run(stream):
         bpe = sql_bpe(ranks_path)
-        for batch in batches(stream, 4 << 20):
+        for batch in batches(stream):
             units, bounds = cut_units(batch.column("text"))
-            distinct = units.dictionary.to_pylist()
-            bpe.learn(distinct)
-            found = [bpe.known[u] for u in distinct]
+            found = bpe.units(units.dictionary.to_pylist())
             which, ends = units.indices, pa.array(bounds, pa.int32())
             sizes = np.concatenate(([0], np.cumsum(np.array([f[0] for f in found], np.int64)[which.to_numpy()])))
             join = lambda k, kind, mark: pc.binary_join(pa.ListArray.from_arrays(

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 from array import array
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,8 @@ def cut_units(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 class UnitIds:
     """Token ids of batches of texts, with a bounded memory of encoded units.
 
-    ``encode`` turns a list of distinct units into one id list each.
+    ``encode`` turns a list of distinct units into one id list each. Units are
+    kept until the memory is full; the frequent ones come early.
     """
 
     def __init__(self, encode, most_units: int = 700_000):
@@ -67,10 +69,9 @@ class UnitIds:
         units, bounds = cut_units(texts)
         distinct = units.dictionary.to_pylist()
         new = [u for u in distinct if u not in self.known]
-        if len(self.known) + len(new) > self.most:
-            self.known, new = {}, distinct
-        self.known.update(zip(new, (array("I", ids).tobytes() for ids in self.encode(new))))
-        coded = [self.known[u] for u in distinct]
+        fresh = dict(zip(new, (array("I", ids).tobytes() for ids in self.encode(new))))
+        self.known.update(islice(fresh.items(), max(self.most - len(self.known), 0)))
+        coded = [self.known[u] if u in self.known else fresh[u] for u in distinct]
         flat = np.frombuffer(b"".join(coded), "<u4")
         size = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
         which = units.indices.to_numpy()
