@@ -23,7 +23,7 @@ PAYMENT_LABELS = {
 
 # 'year-month-day hour:minute:second' with one- or two-digit fields after the
 # four-digit year and no fraction.
-_TIMESTAMP_TEXT = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\z"
+_TIMESTAMP_TEXT = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):([0-5]?\d)\z"
 # An optionally signed integer, surrounding spaces allowed.
 _INTEGER_TEXT = r"^ *[+-]?\d+ *\z"
 # An optionally signed decimal number in plain notation (no exponent,
@@ -39,33 +39,25 @@ def parse_timestamp_text(c: str | Column) -> Column:
     """Parse 'yyyy-M-d H:m:s' text to TIMESTAMP_NTZ; NULL when invalid.
 
     One regular expression checks the shape (four-digit year, one- or
-    two-digit other fields, no fraction); impossible dates and times (Feb 30,
-    hour 24) give NULL. In a UTC session the text is parsed by Spark's
-    datetime parser, the fast path; otherwise the six fields are combined
-    with ``try_make_timestamp_ntz`` so daylight-saving gaps of the session
-    zone cannot shift a wall-clock time.
+    two-digit other fields, no fraction, seconds up to 59); impossible dates
+    and times (Feb 30, hour 24) give NULL. The fields are combined without a
+    time zone, so the result is the same in every session.
     """
     c = col_of(c)
-    valid = c.rlike(_TIMESTAMP_TEXT)
-    if _session_is_utc():
-        return F.when(valid, F.try_to_timestamp(c, F.lit("yyyy-M-d H:m:s")).cast("timestamp_ntz"))
     fields = F.split(c, "[- :]", 6)
     parts = [fields.getItem(i).cast("int") for i in range(6)]
-    return F.when(valid, F.try_make_timestamp_ntz(*parts))
+    return F.when(c.rlike(_TIMESTAMP_TEXT), F.try_make_timestamp_ntz(*parts))
 
 
-def _session_is_utc() -> bool:
-    from pyspark.sql import SparkSession
-    spark = SparkSession.getActiveSession()
-    tz = spark.conf.get("spark.sql.session.timeZone", "UTC") if spark else "UTC"
-    return tz in ("UTC", "Etc/UTC", "UCT", "Etc/UCT", "GMT", "Etc/GMT", "Universal", "Zulu",
-                  "Z", "+00:00")
+def is_integer_text(c: str | Column) -> Column:
+    """True when the text is a plain integer of any size, spaces around it allowed."""
+    return F.coalesce(col_of(c).rlike(_INTEGER_TEXT), F.lit(False))
 
 
 def parse_int_text(c: str | Column) -> Column:
-    """Text to INT after trimming spaces; NULL unless it is a plain integer."""
+    """Text to INT after trimming spaces; NULL unless it is a plain integer that fits."""
     c = col_of(c)
-    return F.when(c.rlike(_INTEGER_TEXT), F.trim(c).try_cast("int"))
+    return F.when(is_integer_text(c), F.trim(c).try_cast("int"))
 
 
 def is_decimal_text(c: str | Column) -> Column:
@@ -112,14 +104,13 @@ def year_range(ts: str | Column, year: int) -> Column:
 
 
 def floor_div(a: Column, b: Column) -> Column:
-    """Exact floor division of integers for a positive divisor."""
+    """Exact floor division of integers or decimals for a positive divisor."""
     return ((a - F.pmod(a, b)) / b).cast("long")
 
 
 def mean_cents_half_up(sum_cents: Column, count: Column) -> Column:
-    """Mean of integer cents rounded to whole cents, halves up (exact)."""
-    two_c = count.cast("long") * 2
-    return floor_div(sum_cents.cast("long") * 2 + count.cast("long"), two_c)
+    """Mean of an exact sum in cents (with fractions) in whole cents, halves up."""
+    return floor_div(sum_cents * 2 + count.cast("long"), count.cast("long") * 2)
 
 
 def cents_to_decimal(cents: Column, precision: int = 18) -> Column:

@@ -59,16 +59,6 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(dim) if n <= max_rows else dim
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                   how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Equi-join a fact to a dimension on differently named keys.
-
-    Inner joins drop orphans and NULL keys, as SQL does.
-    """
-    d = bounded_broadcast(dim, max_rows)
-    return fact.join(d, fact[fact_key] == d[dim_key], how)
-
-
 def count_if(pred: Column) -> Column:
     """Rows where ``pred`` is true; NULL counts as false."""
     return F.count_if(F.coalesce(pred, F.lit(False)))

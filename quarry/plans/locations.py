@@ -56,8 +56,15 @@ TRACKED_SCHEMA = T.StructType(TARGET_SCHEMA.fields + [
 
 
 def classify_fetches(pages: DataFrame) -> DataFrame:
-    """Parse each body once; add ``doc`` and ``reason`` (NULL when usable)."""
-    parsed = pages.withColumn("doc", F.from_json("body", PAGE_SCHEMA))
+    """Parse each body once; add ``doc`` and ``reason`` (NULL when usable).
+
+    The body is parsed as the only element of a list: text after its end, or a
+    second value, then makes it unusable instead of being ignored.
+    """
+    found = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(PAGE_SCHEMA),
+                        {"allowSingleQuotes": "false"})
+    parsed = pages.withColumn("doc", found).withColumn(
+        "doc", F.when(F.size("doc") == 1, F.get("doc", F.lit(0))))
     reason = (F.when(F.col("status") != 200, F.lit("http_status"))
               .when(F.col("doc.results").isNull(), F.lit("unparsable")))
     return parsed.withColumn("reason", reason)
@@ -84,11 +91,11 @@ WHERE status <> 200 OR NOT coalesce(json_valid(body), false)
 
 
 def location_versions(pages: DataFrame) -> DataFrame:
-    """One row per result element of a usable fetch, with its page position."""
+    """One row per result element with an id of a usable fetch, with its page position."""
     usable = classify_fetches(pages).where(F.col("reason").isNull())
     return usable.select(
         "fetch_id", "page", "fetched_at",
-        F.posexplode("doc.results").alias("position", "loc")).select(
+        F.posexplode("doc.results").alias("position", "loc")).where("loc.id IS NOT NULL").select(
         "fetch_id", "page", "fetched_at", "position", "loc.*").withColumn(
         "resident_cnt", F.coalesce(F.json_array_length("residents"), F.lit(0)).cast("int")).drop(
         "residents")

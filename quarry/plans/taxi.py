@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.scalar import (cents_to_decimal, decode_payment, format_two_decimals,
+from quarry.functions.scalar import (cents_to_decimal, decode_payment, format_two_decimals, is_integer_text,
                                      mean_cents_half_up, month_bucket, parse_decimal_text,
                                      parse_double_text, parse_int_text, parse_timestamp_text,
                                      year_range)
@@ -43,13 +43,14 @@ def parse_tip_fields(raw: DataFrame, pickup: str = "tpep_pickup_datetime",
     ``reason`` is the first failing test ('bad_pickup', 'bad_payment_type',
     'bad_tip') or NULL for an accepted record.
     """
-    parsed = raw.select(
-        "*",
+    # Behind a generator, filters on the parsed fields stay above the parsing,
+    # so each text is parsed once.
+    parsed = raw.select("*", F.inline(F.array(F.struct(
         parse_timestamp_text(pickup).alias("pickup_at"),
         parse_int_text(payment).alias("payment_code"),
-        parse_decimal_text(tip).alias("tip"))
+        parse_decimal_text(tip, 28, 10).alias("tip")))))
     reason = (F.when(F.col("pickup_at").isNull(), F.lit("bad_pickup"))
-              .when(F.col("payment_code").isNull(), F.lit("bad_payment_type"))
+              .when(~is_integer_text(payment), F.lit("bad_payment_type"))
               .when(F.col("tip").isNull(), F.lit("bad_tip")))
     return parsed.withColumn("reason", reason)
 
@@ -68,9 +69,9 @@ def labelled_tips(raw: DataFrame, year: int | None = 2020, **fields) -> DataFram
 
 
 def tip_sums(tips: DataFrame) -> DataFrame:
-    """Exact cent sums and counts per (Month, Payment_type)."""
+    """Exact sums in cents, with fractions, and counts per (Month, Payment_type)."""
     return (tips.groupBy("Month", "Payment_type")
-            .agg(F.sum((F.col("tip") * 100).cast("long")).alias("sum_cents"),
+            .agg(F.sum((F.col("tip") * 100).cast("decimal(28,8)")).alias("sum_cents"),
                  F.count(F.lit(1)).alias("trips")))
 
 

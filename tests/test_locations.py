@@ -137,3 +137,15 @@ def test_resident_history_matches_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_same(lo.location_resident_history(spark, data_dir), lo.LOCATION_RESIDENT_HISTORY_SQL,
                 data_dir)
+
+
+def test_only_whole_valid_pages_are_used(spark):
+    good = '{"results": [{"id": 1, "name": "a", "residents": []}, null, {"name": "no id"}]}'
+    # Made-up bodies: text after the end, single quotes, cut off, no list, two values.
+    bad = [good + " x", good.replace('"', "'"), good[:-3], '{"results": {"id": 1}}', good + "," + good, ""]
+    pages = spark.createDataFrame([(i, 1, 200, b) for i, b in enumerate([good, *bad])] + [(9, 1, 500, good)],
+                                  "fetch_id long, page int, status int, body string").selectExpr(
+        "*", "timestamp_ntz'2022-03-01 00:00:00' AS fetched_at")
+    found = {r.fetch_id: r.reason for r in lo.unusable_fetches(pages).collect()}
+    assert found == {i: "unparsable" for i in range(1, 7)} | {9: "http_status"}
+    assert [(r.id, r.resident_cnt) for r in lo.location_versions(pages).collect()] == [(1, 0)]

@@ -2,30 +2,15 @@
 
 from __future__ import annotations
 
-import os
-import sys
-
 import pytest
 from pyspark.sql import functions as F
 
-ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, ROOT)
-
-from _checks.plans import scoring
-from quarry.session import build_session
-
-
-@pytest.fixture(scope="module")
-def spark():
-    s = build_session("local[8]", app_name="scoring-checks", shuffle_partitions=8)
-    s.sparkContext.setLogLevel("ERROR")
-    yield s
-    s.stop()
+from quarry.plans import scoring
 
 
 @pytest.fixture(scope="module")
-def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_dir(mid_dir):
+    return mid_dir
 
 
 def _majority(df, label):

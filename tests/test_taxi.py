@@ -132,3 +132,12 @@ def test_timestamp_parse_is_the_same_in_any_session_zone(spark):
     assert fast == exact
     assert [p is None for p in fast] == [False, False, False, True, True, True, True]
     assert fast[1].hour == 2 and fast[1].minute == 30
+
+
+def test_exact_tips_are_rounded_once_and_big_codes_are_integers(spark):
+    # Made-up records: tips with fractions of a cent, a code that fits no INT, a leap second.
+    rows = [("2020-01-01 10:00:00", "1", t) for t in ("1.004", "1.004", "1.007")]
+    raw = spark.createDataFrame([*rows, ("2020-01-01 10:00:00", "99999999999", "1"), ("2020-01-01 12:30:60", "1", "1")],
+                                "tpep_pickup_datetime string, payment_type string, tip_amount string")
+    assert [r.Tips_average_amount for r in tx.mean_tips_2020(raw).collect()] == ["1.01"]
+    assert {r.reason: r.records for r in tx.reject_counts(raw).collect()} == {"bad_pickup": 1}
