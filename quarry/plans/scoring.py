@@ -35,6 +35,11 @@ def bot_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(result)
 
 
+def flagged_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions that the saved bot model takes for bots, for review or blocking."""
+    return sessions.flagged(bot_scoring(spark, data_dir))
+
+
 def streaming_bot_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.streaming_bot_scoring(spark, data_dir, bot_model_path(spark, data_dir))
 

@@ -26,6 +26,12 @@ def test_bot_scoring_beats_majority_and_is_repeatable(spark, data_dir):
     agree = scored.join(labels, "session_id").agg(
         F.avg((F.col("prediction") == F.col("is_bot")).cast("double"))).first()[0]
     assert agree >= _majority(sessions, "is_bot")
+    flagged = scoring.flagged_sessions(spark, data_dir)
+    assert sorted(map(tuple, flagged.collect())) == sorted(
+        tuple(r) for r in scored.collect() if r.prediction == 1.0)
+    right = flagged.join(labels.where("is_bot = 1"), "session_id", "left_semi").count()
+    bots = sessions.where("is_bot = 1").count()
+    assert right > flagged.count() / 2 and right > bots / 2
     again = scoring.bot_scoring(spark, data_dir)
     assert sorted(map(tuple, scored.collect())) == sorted(map(tuple, again.collect()))
     streamed = scoring.streaming_bot_scoring(spark, data_dir)
