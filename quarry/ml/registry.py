@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.sources.tables import missing_path
+
 RUN_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("model_name", T.StringType()),
@@ -46,7 +48,7 @@ class NoModelError(LookupError):
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _cols(stage, names: tuple[str, ...]) -> list[str]:
@@ -85,14 +87,18 @@ class ModelRegistry:
         """Every logged run (empty before the first)."""
         try:
             return self.spark.read.schema(RUN_SCHEMA).parquet(f"{self.root}/runs")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not missing_path(error):
+                raise
             return self.spark.createDataFrame([], RUN_SCHEMA)
 
     def stage_changes(self) -> DataFrame:
         """Every stage change of every version, in append order."""
         try:
             return self.spark.read.schema(STAGE_SCHEMA).parquet(f"{self.root}/stages")
-        except AnalysisException:
+        except AnalysisException as error:
+            if not missing_path(error):
+                raise
             return self.spark.createDataFrame([], STAGE_SCHEMA)
 
     def _next_version(self, name: str) -> int:

@@ -75,11 +75,11 @@ class Trial:
 
 @dataclass
 class SearchResult:
-    """All trials, the index of the winner and the winner refit on all training rows."""
+    """All trials, the index of the winner and, if asked for, it refit on all training rows."""
 
     trials: list[Trial]
     best_index: int
-    model: PipelineModel
+    model: PipelineModel | None
 
     @property
     def best(self) -> Trial:
@@ -102,9 +102,12 @@ def _fit_with(pipeline: Pipeline, data: DataFrame, params: dict) -> PipelineMode
 
 def holdout_search(pipeline: Pipeline, train: DataFrame, param_maps: list[dict],
                    evaluator: Evaluator, inner_part: F.Column,
-                   parallelism: int | None = None) -> SearchResult:
+                   parallelism: int | None = None, refit: bool = True) -> SearchResult:
     """Try each grid point on an inner split, then refit the winner on ``train``.
 
+    The stages before the learner are fitted once, on the inner training rows,
+    and every grid point learns from the same stored vectors.
+
     ``inner_part`` is a Column giving 'train' or 'test' per training row.
     ``parallelism`` is the number of grid points fitted at once; by default
     every point runs concurrently up to the cluster's default parallelism,
@@ -113,13 +116,14 @@ def holdout_search(pipeline: Pipeline, train: DataFrame, param_maps: list[dict],
     if parallelism is None:
         parallelism = min(len(param_maps), train.sparkSession.sparkContext.defaultParallelism)
     tagged = train.withColumn("_inner", inner_part)
-    fit_rows = tagged.where(F.col("_inner") == "train").drop("_inner") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    val_rows = tagged.where(F.col("_inner") == "test").drop("_inner") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    inner, rest = (tagged.where(F.col("_inner") == part).drop("_inner") for part in ("train", "test"))
+    *prepare, learner = pipeline.getStages()
+    features = Pipeline(stages=prepare).fit(inner)
+    fit_rows, val_rows = (features.transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
+                          for rows in (inner, rest))
     try:
         def one(params: dict) -> Trial:
-            model = _fit_with(pipeline, fit_rows, params)
+            model = learner.copy({learner.getParam(p.name): v for p, v in params.items()}).fit(fit_rows)
             return Trial(params, float(evaluator.evaluate(model.transform(val_rows))))
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             trials = list(pool.map(one, param_maps))
@@ -127,7 +131,7 @@ def holdout_search(pipeline: Pipeline, train: DataFrame, param_maps: list[dict],
         fit_rows.unpersist()
         val_rows.unpersist()
     best = _choose(trials, evaluator.isLargerBetter())
-    model = _fit_with(pipeline, train, trials[best].params)
+    model = _fit_with(pipeline, train, trials[best].params) if refit else None
     return SearchResult(trials, best, model)
 
 

@@ -1,4 +1,4 @@
-"""Relational building blocks: top-k, per-group top-k, dimension joins.
+"""Relational building blocks: top-k, per-group top-k, conditional counts.
 
 All operators return lazy DataFrames. Aggregations rely on Spark's partial
 (map-side) aggregation, so a key holding a third of all rows is reduced to one
@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimension tables up to this many rows are broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows under a total order.
@@ -48,17 +45,6 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
             .where(F.col(rank_col) <= k))
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark a dimension for broadcast only when its row count is proven small.
-
-    The count of a Parquet dimension is answered from file footers. Above the
-    bound the dimension is returned unchanged and the planner falls back to a
-    shuffle join (sort-merge, with AQE skew splitting).
-    """
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
 def count_if(pred: Column) -> Column:
     """Rows where ``pred`` is true; NULL counts as false."""
     return F.count_if(F.coalesce(pred, F.lit(False)))

@@ -44,7 +44,7 @@ def inner_part() -> F.Column:
 
 # ------------------------------------------------------------------ closure
 
-def closure_search(credit: DataFrame, depths=(2, 3, 4, 5), bins=(2, 3, 4)):
+def closure_search(credit: DataFrame, depths=(2, 3, 4, 5), bins=(2, 3, 4), refit: bool = True):
     """(search result, test rows, accuracy evaluator) of the closure forest."""
     train, test = split_credit(credit)
     rf = RandomForestClassifier(labelCol="is_credit_closed", seed=SEED)
@@ -52,7 +52,7 @@ def closure_search(credit: DataFrame, depths=(2, 3, 4, 5), bins=(2, 3, 4)):
     evaluator = MulticlassClassificationEvaluator(labelCol="is_credit_closed",
                                                   metricName="accuracy")
     result = holdout_search(pipe, train, grid(rf, maxDepth=list(depths), maxBins=list(bins)),
-                            evaluator, inner_part())
+                            evaluator, inner_part(), refit=refit)
     return result, test, evaluator
 
 
@@ -84,7 +84,7 @@ def trials_table(spark: SparkSession, result: SearchResult, names: list[str], me
 
 def credit_grid_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation accuracy of every grid point of the credit closure forest."""
-    result, _, _ = closure_search(read_table(spark, data_dir, "credit"))
+    result, _, _ = closure_search(read_table(spark, data_dir, "credit"), refit=False)
     return trials_table(spark, result, ["maxDepth", "maxBins"], "accuracy",
                         "max_depth int, max_bins int")
 

@@ -18,6 +18,7 @@ from quarry.ml.metrics import class_metrics, confusion
 from quarry.ml.registry import ModelRegistry
 from quarry.ml.tuning import SearchResult, feature_pipeline, grid, holdout_search
 from quarry.operators.splits import keyed_part, keyed_split
+from quarry.session import scratch_path, table_path
 from quarry.sources.files import read_table
 
 LABEL = "has_car_accident"
@@ -28,14 +29,15 @@ FEATURES = ["age", "sex", "car_class", "driving_experience", "speeding_penalties
 CATEGORICAL = ["sex", "car_class"]
 
 
-def accident_search(drivers: DataFrame) -> tuple[SearchResult, DataFrame]:
+def accident_search(drivers: DataFrame, refit: bool = True) -> tuple[SearchResult, DataFrame]:
     """Grid search of the accident GBT on the training part; returns it and the test rows."""
     train, test = keyed_split(drivers, "driver_id", 20)
     gbt = GBTClassifier(labelCol=LABEL, seed=SEED)
     pipe = feature_pipeline(FEATURES, CATEGORICAL, gbt, handle_invalid="keep")
     f1 = MulticlassClassificationEvaluator(labelCol=LABEL, metricName="f1")
     maps = grid(gbt, maxDepth=[3, 5], maxIter=[20, 30], maxBins=[16, 32])
-    return holdout_search(pipe, train, maps, f1, keyed_part("driver_id", 20, salt="inner:")), test
+    inner = keyed_part("driver_id", 20, salt="inner:")
+    return holdout_search(pipe, train, maps, f1, inner, refit=refit), test
 
 
 def _p(trial, name):
@@ -75,15 +77,18 @@ def accident_model_job(spark: SparkSession, drivers_path: str, registry_root: st
     return out
 
 
-def accident_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tuned GBT for accident risk: winning parameters and four test metrics."""
-    out, _ = accident_model_run(spark, read_table(spark, data_dir, "drivers"))
-    return out
+def accident_model(spark: SparkSession, data_dir: str, registry_root: str | None = None) -> DataFrame:
+    """Tuned GBT for accident risk: winning parameters and four test metrics.
+
+    The model and its run record go to the registry, a new one by default.
+    """
+    return accident_model_job(spark, table_path(data_dir, "drivers"),
+                              registry_root or scratch_path(spark, "model_registry"))
 
 
 def accident_grid_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation F1 of every grid point tried for the accident model."""
-    search, _ = accident_search(read_table(spark, data_dir, "drivers"))
+    search, _ = accident_search(read_table(spark, data_dir, "drivers"), refit=False)
     rows = [(_p(t, "maxDepth"), _p(t, "maxIter"), _p(t, "maxBins"), float(t.metric),
              i == search.best_index) for i, t in enumerate(search.trials)]
     return spark.createDataFrame(rows, "max_depth int, max_iter int, max_bins int, f1 double, "
@@ -131,7 +136,6 @@ def model_run_table(spark: SparkSession, data_dir: str,
     One row per run with its parameters, metrics, stage inputs and outputs,
     current stage, and whether it is the newest version in that stage.
     """
-    from quarry.session import scratch_path
     registry = ModelRegistry(spark, registry_root or scratch_path(spark, "model_registry"))
     record_and_promote(spark, read_table(spark, data_dir, "drivers"), registry)
     return registry.run_table().select(

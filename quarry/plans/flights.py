@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.scalar import iso_weekday, safe_corr
-from quarry.operators.relational import (bounded_broadcast, count_if, top_k,
-                                         top_k_per_group)
+from quarry.operators.relational import count_if, top_k, top_k_per_group
 from quarry.sources.files import (read_declared, read_parquet, read_table,
                                   write_parquet, write_single_file)
 
@@ -167,26 +166,23 @@ AIRPORT_ATTRIBUTES = [("COUNTRY", "COUNTRY"), ("AIRPORT", "AIRPORT_NAME"),
                       ("LATITUDE", "LATITUDE"), ("LONGITUDE", "LONGITUDE")]
 
 
-def enrich_legs(flights: DataFrame, airlines: DataFrame, airports: DataFrame,
-                airline_code_only: bool = False) -> DataFrame:
+def enrich_legs(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """Star join: each leg with its carrier name and both airports' attributes.
 
     The airports dimension plays two roles (origin and destination): the
-    same size-checked projection is joined under two aliases. Inner joins
-    drop legs whose codes are unknown. ``airline_code_only`` returns the
-    carrier code in ``AIRLINE_NAME`` instead of the name.
+    same projection is joined under two aliases, so one broadcast serves both.
+    Inner joins drop legs whose codes are unknown.
     """
-    al = bounded_broadcast(airlines.select(F.col("IATA_CODE").alias("_al_code"),
-                                           F.col("AIRLINE").alias("_al_name")))
-    ap = bounded_broadcast(airports.select("IATA_CODE", *[c for c, _ in AIRPORT_ATTRIBUTES]))
+    al = airlines.select(F.col("IATA_CODE").alias("_al_code"),
+                         F.col("AIRLINE").alias("_al_name"))
+    ap = airports.select("IATA_CODE", *[c for c, _ in AIRPORT_ATTRIBUTES])
     origin, dest = ap.alias("origin"), ap.alias("dest")
     legs = flights.select("AIRLINE", "TAIL_NUMBER", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
     joined = (legs.join(al, legs["AIRLINE"] == al["_al_code"])
               .join(origin, F.col("ORIGIN_AIRPORT") == F.col("origin.IATA_CODE"))
               .join(dest, F.col("DESTINATION_AIRPORT") == F.col("dest.IATA_CODE")))
-    name = F.col("AIRLINE") if airline_code_only else F.col("_al_name")
     return joined.select(
-        name.alias("AIRLINE_NAME"), "TAIL_NUMBER",
+        F.col("_al_name").alias("AIRLINE_NAME"), "TAIL_NUMBER",
         *[F.col(f"origin.{c}").alias(f"ORIGIN_{n}") for c, n in AIRPORT_ATTRIBUTES],
         *[F.col(f"dest.{c}").alias(f"DESTINATION_{n}") for c, n in AIRPORT_ATTRIBUTES])
 
@@ -240,8 +236,8 @@ def carrier_scorecard(flights: DataFrame, airlines: DataFrame) -> DataFrame:
 
     All nine figures come from one aggregation pass over the joined legs.
     """
-    al = bounded_broadcast(airlines.select(F.col("IATA_CODE").alias("_al_code"),
-                                           F.col("AIRLINE").alias("AIRLINE_NAME")))
+    al = airlines.select(F.col("IATA_CODE").alias("_al_code"),
+                         F.col("AIRLINE").alias("AIRLINE_NAME"))
     legs = flights.select("AIRLINE", "DIVERTED", "CANCELLED", "DISTANCE", "AIR_TIME",
                           "CANCELLATION_REASON")
     joined = legs.join(al, legs["AIRLINE"] == al["_al_code"])
@@ -408,7 +404,7 @@ FROM airports a
 
 def country_pairs(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Legs and mean distance between the countries of both airports of a leg."""
-    ap = bounded_broadcast(airports.select("IATA_CODE", "COUNTRY"))
+    ap = airports.select("IATA_CODE", "COUNTRY")
     o, d = ap.alias("o"), ap.alias("d")
     legs = flights.select("ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "DISTANCE")
     joined = (legs.join(o, legs["ORIGIN_AIRPORT"] == F.col("o.IATA_CODE"))
@@ -454,7 +450,7 @@ def unknown_codes(flights: DataFrame, airlines: DataFrame, airports: DataFrame)
     known = (airlines.select(F.lit("airline").alias("kind"), F.col("IATA_CODE").alias("code"))
              .unionByName(airport_codes.select(F.lit("origin").alias("kind"), "code"))
              .unionByName(airport_codes.select(F.lit("destination").alias("kind"), "code")))
-    return used.join(bounded_broadcast(known), ["kind", "code"], "left_anti")
+    return used.join(known, ["kind", "code"], "left_anti")
 
 
 def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -215,7 +215,7 @@ def day_batch(pages: DataFrame, day) -> DataFrame:
 
 def location_table(spark: SparkSession, root: str) -> KeyedTable:
     """The location table keyed by id, remembering each row's fetch."""
-    return KeyedTable(spark, root, "id", TRACKED_SCHEMA)
+    return KeyedTable(spark, root, "id", TRACKED_SCHEMA, newer=("fetched_at", "fetch_id"))
 
 
 def upsert_day(table: KeyedTable, pages: DataFrame, day) -> int | None:
@@ -225,7 +225,7 @@ def upsert_day(table: KeyedTable, pages: DataFrame, day) -> int | None:
     rerunning any day, even an old one, leaves the table unchanged. A day
     without usable rows raises and changes nothing.
     """
-    return table.upsert(day_batch(pages, day), newer=["fetched_at", "fetch_id"])
+    return table.upsert(day_batch(pages, day))
 
 
 def replay_daily_upserts(spark: SparkSession, pages: DataFrame, table_root: str) -> DataFrame:

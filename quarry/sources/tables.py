@@ -1,29 +1,28 @@
 """Keyed tables with atomic, repeatable upserts on plain Parquet.
 
 Parquet has no MERGE, and a path cannot be overwritten while it is being
-read. A :class:`KeyedTable` therefore stores each state of the table as an
-immutable version folder and appends one row per committed version to a
-small commit log (``_log``). Readers use the newest logged version, so a
-version becomes visible only after it is completely written:
-
-* an upsert writes the merged rows to a new version folder, then logs it;
-* a stop before the log append leaves an unlogged folder that the next
-  commit overwrites, so a rerun never duplicates keys;
-* an empty batch, or one with NULL or repeated keys, raises before anything
-  is written;
+read. A :class:`KeyedTable` therefore only ever adds: a commit writes its own
+rows to a new folder and then appends one row to a small commit log (``_log``).
+Readers take the logged folders and reduce them to the latest row of each key,
+so a commit becomes visible only after it is completely written, and costs as
+much as its batch, however large the table is:
+
+* a stop before the log append leaves an unlogged folder that nobody reads, so
+  a rerun never duplicates keys;
+* an empty batch, or one with NULL or repeated keys, raises before it is logged;
 * a commit may carry a ``tag`` (e.g. a streaming batch id); a tag already in
-  the log is skipped, so a replayed micro-batch changes nothing.
+  the log is skipped, so a replayed micro-batch changes nothing;
+* :meth:`KeyedTable.replace` starts the table anew, which also merges the
+  folders of many small commits: ``table.replace(table.read())``.
 
-Each version is clustered by the key, the file-level equivalent of
-``DISTRIBUTED BY (key)``: a merge already shuffles rows by key, so every
-task writes a key-hash slice sorted by key (``buckets`` forces a fixed
-number of slices at the cost of one more shuffle). One writer at a time is
-assumed; readers never block.
+Rows are sorted by the key within files. One writer at a time is assumed;
+readers never block.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +33,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("path", T.StringType()),
     T.StructField("tag", T.StringType()),
+    T.StructField("whole", T.BooleanType()),
     T.StructField("committed_at", T.TimestampType()),
 ])
 
@@ -46,27 +46,40 @@ class BadKeyError(ValueError):
     """An upsert batch had NULL or repeated keys; the table is left unchanged."""
 
 
+def missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class KeyedTable:
-    """A table keyed by one column with atomic, repeatable commits (see module notes)."""
+    """A table keyed by one column with atomic, repeatable commits (see module notes).
+
+    ``newer`` names ordering columns: a row then replaces a stored row of its
+    key only when its ordering value is greater, so older data never overwrites
+    newer data. Without them, the later commit wins.
+    """
 
     def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType,
-                 buckets: int | None = None):
+                 newer: tuple[str, ...] = ()):
         self.spark, self.root, self.key, self.schema = spark, root.rstrip("/"), key, schema
-        self.buckets = buckets
+        self.newer = newer
 
     # ------------------------------------------------------------------ log
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if missing_path(error):
+                return None
+            raise
 
-    def _head(self) -> tuple[int, str] | None:
+    def _commits(self) -> list:
+        """The commits that make up the table: the last whole one and all after it."""
         log = self._log()
         if log is None:
-            return None
-        row = log.agg(F.max_by(F.struct("version", "path"), "version").alias("h")).first()
-        return None if row.h is None else (row.h.version, row.h.path)
+            return []
+        first = log.where("whole").agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+        return log.where(F.col("version") >= first).orderBy("version").collect()
 
     def has_tag(self, tag: str) -> bool:
         """Whether a commit with this tag is already in the log."""
@@ -74,36 +87,39 @@ class KeyedTable:
         return log is not None and not log.where(F.col("tag") == tag).isEmpty()
 
     def exists(self) -> bool:
-        """Whether the table has a committed version."""
-        return self._head() is not None
+        """Whether the table has a commit."""
+        return bool(self._commits())
 
     # ------------------------------------------------------------------ read
-    def read(self, head: tuple[int, str] | None = None) -> DataFrame:
-        """The newest committed version (or the given log head)."""
-        head = head or self._head()
-        if head is None:
+    def read(self) -> DataFrame:
+        """The table as of the last commit."""
+        commits = self._commits()
+        if not commits:
             raise FileNotFoundError(f"table {self.root} has no committed version")
-        return self.spark.read.schema(self.schema).parquet(head[1])
+        schema = T.StructType([*self.schema.fields, T.StructField("_version", T.LongType())])
+        rows = self.spark.read.schema(schema).parquet(*[c.path for c in commits])
+        if len(commits) > 1:
+            # Of rows that are equally new, the stored one stays.
+            order = [*map(F.col, self.newer), -F.col("_version")] if self.newer else [F.col("_version")]
+            rows = latest_by_key(rows, self.key, order)
+        return rows.select(*self.schema.fieldNames())
 
     def ensure(self) -> None:
-        """Create the table (an empty first version) if it does not exist."""
+        """Create the table (an empty first commit) if it does not exist."""
         if not self.exists():
-            self._commit(self.spark.createDataFrame([], self.schema), tag="create", head=None)
+            self._commit(self.spark.createDataFrame([], self.schema), "create", whole=True)
 
     # ---------------------------------------------------------------- write
-    def _commit(self, rows: DataFrame, tag: str | None,
-                head: tuple[int, str] | None | bool = False) -> int:
-        if head is False:
-            head = self._head()
-        version = 1 if head is None else head[0] + 1
-        path = f"{self.root}/v{version:010d}"
-        rows = rows.select(*[f.name for f in self.schema.fields])
-        if self.buckets:
-            rows = rows.repartition(self.buckets, self.key)
-        rows.sortWithinPartitions(self.key).write.mode("overwrite").parquet(path)
+    def _commit(self, rows: DataFrame, tag: str | None, whole: bool) -> int:
+        log = self._log()
+        version = 1 if log is None else log.agg(F.max("version")).first()[0] + 1
+        path = f"{self.root}/v{version:010d}-{uuid.uuid4().hex[:8]}"
+        (rows.select(*self.schema.fieldNames(), F.lit(version).cast("long").alias("_version"))
+         .sortWithinPartitions(self.key).write.parquet(path))
+        if not whole:
+            self._check_batch(self.spark.read.schema(self.schema).parquet(path))
         entry = self.spark.createDataFrame(
-            [(version, path, tag, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            LOG_SCHEMA)
+            [(version, path, tag, whole, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
         return version
 
@@ -126,32 +142,17 @@ class KeyedTable:
         """
         if tag is not None and self.has_tag(tag):
             return None
-        return self._commit(rows, tag)
+        return self._commit(rows, tag, whole=True)
 
-    def upsert(self, batch: DataFrame, tag: str | None = None,
-               newer: list[str] | None = None) -> int | None:
+    def upsert(self, batch: DataFrame, tag: str | None = None) -> int | None:
         """Replace rows whose key is in ``batch`` and keep all other rows.
 
-        ``newer`` names ordering columns: a batch row then replaces a stored
-        row only when its ordering value is greater, so older data never
-        overwrites newer data. Returns the committed version, or ``None`` if
-        ``tag`` was already committed.
+        Returns the committed version, or ``None`` if ``tag`` was already
+        committed.
         """
         if tag is not None and self.has_tag(tag):
             return None
-        self._check_batch(batch)
-        head = self._head()
-        current = (self.read(head) if head is not None
-                   else self.spark.createDataFrame([], self.schema))
-        batch = batch.select(*[f.name for f in self.schema.fields])
-        if newer is None:
-            merged = current.join(batch.select(self.key), self.key, "left_anti").unionByName(batch)
-        else:
-            merged = latest_by_key(current.unionByName(batch), self.key,
-                                   [F.col(c) for c in newer])
-        # The merged rows read the current version's folder and are written to
-        # a new folder, so no path is overwritten while it is being read.
-        return self._commit(merged, tag, head=head)
+        return self._commit(batch, tag, whole=False)
 
 
 def latest_by_key(rows: DataFrame, key: str, order: list[Column]) -> DataFrame:

@@ -19,18 +19,20 @@ continuously with another trigger.
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.operators.relational import bounded_broadcast, top_k
+from quarry.operators.relational import top_k
 from quarry.plans import locations as lo
 from quarry.plans import taxi as tx
 from quarry.plans.flights import scorecard_aggregates
 from quarry.plans.sessions import score_sessions
 from quarry.session import scratch_path, table_path
-from quarry.sources.tables import KeyedTable
+from quarry.sources.tables import EmptyBatchError, KeyedTable
 
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
@@ -88,8 +90,8 @@ def scorecard_stream(spark: SparkSession, flights_path: str, airlines: DataFrame
                      table: KeyedTable, checkpoint: str) -> StreamingQuery:
     """Keep the carrier scorecard current as flight rows arrive."""
     legs = stream_table(spark, flights_path)
-    al = bounded_broadcast(airlines.select(F.col("IATA_CODE").alias("_al_code"),
-                                           F.col("AIRLINE").alias("AIRLINE_NAME")))
+    al = airlines.select(F.col("IATA_CODE").alias("_al_code"),
+                         F.col("AIRLINE").alias("AIRLINE_NAME"))
     joined = legs.join(al, legs["AIRLINE"] == al["_al_code"])
     agg = joined.groupBy("AIRLINE_NAME").agg(*scorecard_aggregates())
     return _complete_report(agg, table, lambda b: b, checkpoint)
@@ -183,9 +185,8 @@ def location_upsert_stream(spark: SparkSession, pages_path: str, table: KeyedTab
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = lo.to_tracked_rows(lo.current_locations(batch))
-        if not rows.isEmpty():
-            table.upsert(rows, tag=batch_tag(checkpoint, batch_id),
-                         newer=["fetched_at", "fetch_id"])
+        with suppress(EmptyBatchError):  # a batch of failed fetches only
+            table.upsert(rows, tag=batch_tag(checkpoint, batch_id))
 
     return (stream_table(spark, pages_path).writeStream.foreachBatch(upsert)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

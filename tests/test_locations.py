@@ -61,7 +61,18 @@ def test_tagged_commit_is_applied_once(spark, tmp_out):
     assert [tuple(r) for r in table.read().collect()] == [("1", "a", "t", "d", 1)]
 
 
-def test_unlogged_version_is_invisible_and_overwritten(spark, tmp_out):
+def test_a_commit_writes_only_its_own_rows(spark, tmp_out):
+    root = os.path.join(tmp_out, "t")
+    table = KeyedTable(spark, root, "id", lo.TARGET_SCHEMA)
+    table.upsert(_target_rows(spark, [(str(i), "a", "t", "d", 1) for i in range(50)]))
+    table.upsert(_target_rows(spark, [("7", "new", "t", "d", 1)]))
+    assert spark.read.parquet(f"{root}/v0000000002-*").count() == 1
+    assert table.read().count() == 50 and table.read().where("id = '7'").first().name == "new"
+    table.replace(table.read())
+    assert table.read().count() == 50 and table.read().where("id = '7'").first().name == "new"
+
+
+def test_unlogged_version_is_invisible(spark, tmp_out):
     root = os.path.join(tmp_out, "t")
     table = KeyedTable(spark, root, "id", lo.TARGET_SCHEMA)
     table.upsert(_target_rows(spark, [("1", "a", "t", "d", 1)]))

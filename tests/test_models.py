@@ -103,6 +103,8 @@ def test_bot_selection_saves_a_model_that_reloads(spark, small_dir, tmp_out):
     model_path = os.path.join(tmp_out, "bot_model")
     rows = se.bot_model_holdout_job(spark, data, model_path).collect()
     assert len(rows) == 4 and sum(r.chosen for r in rows) == 1
+    _, test = seeded_split(spark.read.parquet(data), 0.2, se.SEED)
+    assert max(r.accuracy for r in rows if r.chosen) > _majority_share(test, "is_bot")
     sessions = spark.read.parquet(data)
     model = PipelineModel.load(model_path)
     first = se.score_sessions(sessions, model).collect()
@@ -122,9 +124,20 @@ def test_bot_grid_has_22_unique_points(spark, small_dir):
     assert "maxBins=32,maxDepth=5,numTrees=20" in {t.params for t in trials}
 
 
+def test_kfold_trials_have_one_winner_per_family(spark, small_dir):
+    trials = se.bot_kfold_trials(spark, small_dir).collect()
+    assert len({(t.family, t.max_depth, t.max_bins) for t in trials}) == len(trials) == 27
+    for family in {t.family for t in trials}:
+        best = min((t for t in trials if t.family == family), key=lambda t: (-t.f1, t.max_depth, t.max_bins))
+        assert [t for t in trials if t.family == family and t.chosen] == [best]
+
+
 def test_logistic_beats_majority(spark, mid_dir):
     coefs = se.bot_logistic_model(spark, mid_dir).collect()
     assert [c.feature for c in coefs][-1] == "intercept" and len(coefs) == 8
+    model, test = se.fit_logistic(spark.read.parquet(f"{mid_dir}/sessions.parquet"))
+    right = model.transform(test).agg(F.avg((F.col("prediction") == F.col("is_bot")).cast("double"))).first()[0]
+    assert right > _majority_share(test, "is_bot")
 
 
 def test_accident_run_table_and_promoted_scoring(spark, small_dir, tmp_out):
@@ -165,7 +178,9 @@ def test_flower_models_beat_majority(spark, mid_dir):
 def test_survival_model_records_a_run(spark, mid_dir, tmp_out):
     root = os.path.join(tmp_out, "registry")
     row = ps.survival_model(spark, mid_dir, registry_root=root).first()
-    assert row.accuracy > 0.5 and row.excluded_rows > 0
+    usable = spark.read.parquet(f"{mid_dir}/passengers.parquet").dropna(subset=ps.FEATURES)
+    _, test = seeded_split(usable, 0.2, seed=7)
+    assert row.accuracy > _majority_share(test, "Survived") and row.excluded_rows > 0
     assert ModelRegistry(spark, root).runs().count() == 1
 
 
