@@ -177,7 +177,8 @@ def text_likelihood(docs: DataFrame, vocabulary_path: str, learn, frequent: int
     ``train_tokens``, ``base_score`` (smoothed word unigram) and ``score`` (all
     segmentations into pieces), both as log10 of the text's probability. A null
     or empty text is an end alone. Words beyond the ``frequent`` most common
-    ones are looked up in a join instead of a broadcast, with the same result.
+    ones, and those of over 100 bytes, are looked up in a join instead of a
+    broadcast, with the same result.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), text_bytes(text_col).alias("text"), learn.alias("learn"))
     counts = stored(word_counts(texts), "word_counts")
@@ -196,7 +197,7 @@ def text_likelihood(docs: DataFrame, vocabulary_path: str, learn, frequent: int
             yield pa.record_batch([batch.column("word"), batch.column("c"), pa.array(base(c)), pa.array(score / LOG10)],
                                   ["word", "c", "base", "score"])
     rated = stored(counts.mapInArrow(rate, "word binary, c long, base double, score double"), "rated_words")
-    common = rated.orderBy(F.desc("c"), "word").limit(frequent).toArrow()
+    common = rated.where(F.octet_length("word") <= 100).orderBy(F.desc("c"), "word").limit(frequent).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
         (common.column("word").to_pylist(),
          np.stack([common.column(k).to_numpy().astype(float) for k in ("base", "score", "c")]) if len(common)
