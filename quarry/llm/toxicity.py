@@ -125,7 +125,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_c
 
     ``labels`` needs the id and a 0/1 label. Features are the
     ``most_features`` whose presence differs most between the labels.
-    ``invariance`` weighs squared score changes between twins.
+    ``invariance`` weighs squared score changes between twins. Texts are weighed
+    by their label's share in all labels, so scores don't depend on the bound.
     """
     chosen = labelled_sample(labels, label, per_class, id_col)
     partner, term = identity_partners(terms)
@@ -144,14 +145,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_c
         featurise, "label int, features array<long>, twin array<long>"), "labelled_features")
     size = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     n1, n0 = max(size.get(1, 0), 1), max(size.get(0, 0), 1)
+    every = {r.label: r["count"] for r in labels.dropna(subset=[id_col, label])
+             .groupBy(F.col(label).cast("int").alias("label")).count().collect()}
+    toxic = every.get(1, 0) / max(every.get(1, 0) + every.get(0, 0), 1)
     counts = rows.select("label", F.explode("features").alias("f")).groupBy("f").agg(
         F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b")).where("a + b >= 5")
-    share = (F.col("a") + F.col("b")) / (n1 + n0)
+    share = toxic * F.col("a") / n1 + (1 - toxic) * F.col("b") / n0
     contrast = F.abs(F.col("a") / n1 - F.col("b") / n0) / F.sqrt(share * (1 - share) + F.lit(1e-9))
     picked = counts.orderBy(contrast.desc(), "f").limit(most_features).select("f").collect()
     features = np.sort(np.array([r.f for r in picked], np.int64).view(np.uint64))
     if not len(features):
-        return ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), float(np.log((size.get(1, 0) + 0.5) / (size.get(0, 0) + 1.5))))
+        return ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), float(np.log((every.get(1, 0) + 0.5) / (every.get(0, 0) + 1.5))))
 
     def project(stream):
         lookup = Lookup(features)
@@ -166,16 +170,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_c
             yield pa.record_batch([*out, named], ["label", "features", "twin", "named"])
     got = rows.mapInArrow(project, "label int, features array<int>, twin array<int>, named boolean").toArrow()
     y = got.column("label").to_numpy().astype(float)
+    weight = np.where(y == 1, toxic / n1, (1 - toxic) / n0)
+    weight /= max(weight.sum(), 1e-9)
+    twin_weight = weight[got.column("named").to_numpy()]
     width = len(features)
     lists = lambda name, rows: [np.array(x, np.int64) for x in got.filter(rows).column(name).to_pylist()]
     x = Rows(lists("features", pa.array(np.ones(len(y), bool))), None, width)
     own, twin = (Rows(lists(name, got.column("named")), None, width) for name in ("features", "twin"))
 
     def gradient(w):
-        wrong = (sigmoid(x.dot(w[:-1]) + w[-1]) - y) / len(y)
+        wrong = (sigmoid(x.dot(w[:-1]) + w[-1]) - y) * weight
         g = x.back(wrong) + ridge * w[:-1]
         if own.shape[0]:
-            change = 2 * invariance * (own.dot(w[:-1]) - twin.dot(w[:-1])) / len(y)
+            change = 2 * invariance * (own.dot(w[:-1]) - twin.dot(w[:-1])) * twin_weight
             g += own.back(change) - twin.back(change)
         return np.append(g, wrong.sum())
     w = minimise(gradient, np.zeros(width + 1))

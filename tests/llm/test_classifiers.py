@@ -36,6 +36,14 @@ def test_mentions_of_groups_do_not_raise_the_score(spark):
     assert abs(fair[0] - fair[1]) < 0.05 and fair[0] < 0.5 < fair[2]
 
 
+def test_scores_do_not_depend_on_the_sample_bound(spark):
+    rows = [r for r in made_up(2, 4000, (0.1, 0.1)) if r[0] % 2 == 0 or r[0] % 20 == 1]  # 1 of 11 is abusive
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for bound in (200, 5000):
+        mean = tx.fit_toxicity(docs, docs, per_class=bound).score(docs).agg(F.avg("score")).first()[0]
+        assert abs(mean - 1 / 11) < 0.04
+
+
 def test_toxicity_of_held_out_documents(spark, mid_dir):
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet")
     rows = tx.document_toxicity(spark, mid_dir).join(labels, "doc_id").where("held_out").collect()
