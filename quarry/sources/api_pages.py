@@ -27,6 +27,7 @@ import urllib.request
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+MOST_PAGES = 2**20 - 1  # of one run, so that no two runs share a fetch id
 FETCH_SCHEMA = "fetch_id bigint, page int, fetched_at timestamp_ntz, status int, body string"
 
 
@@ -50,6 +51,8 @@ class PagedApiReader(DataSourceReader):
     def __init__(self, options):
         self.url = options["url"]
         self.pages = int(options["pages"])
+        if self.pages > MOST_PAGES:
+            raise ValueError(f"a run has {MOST_PAGES} pages at most, not {self.pages}; split it into several")
         self.timeout = float(options.get("timeout", "30"))
         self.run_id = int(options.get("run_id", str(int(time.time() * 1000))))
 
@@ -59,7 +62,7 @@ class PagedApiReader(DataSourceReader):
     def read(self, partition):
         page = partition.value
         status, body = fetch(self.url.format(page=page), self.timeout)
-        yield (self.run_id * 100_000 + page, page,
+        yield (self.run_id * (MOST_PAGES + 1) + page, page,
                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status, body)
 
 

@@ -143,6 +143,16 @@ def test_api_source_fetches_pages_in_parallel(spark, mid_dir, tmp_out):
     assert lo.current_locations(fetched).count() > 0
 
 
+def test_fetch_ids_of_long_runs_differ(tmp_out):
+    from pyspark.sql.datasource import InputPartition
+    from quarry.sources.api_pages import MOST_PAGES, PagedApiReader
+    options = {"url": f"file://{tmp_out}/none{{page}}", "pages": str(MOST_PAGES)}
+    fetch_id = lambda run, page: next(PagedApiReader(options | {"run_id": str(run)}).read(InputPartition(page)))[0]
+    assert len({fetch_id(7, 100_001), fetch_id(7, MOST_PAGES), fetch_id(8, 1)}) == 3
+    with pytest.raises(ValueError):
+        PagedApiReader(options | {"pages": str(MOST_PAGES + 1)})
+
+
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
 def test_resident_history_matches_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
