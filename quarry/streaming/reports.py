@@ -35,8 +35,8 @@ from quarry.session import scratch_path, table_path
 from quarry.sources.tables import EmptyBatchError, KeyedTable
 
 
-def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
-                 ) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table (a folder, or one file) as a stream with the table's schema.
 
     The file stream source reads folders; a table stored as one file is read
@@ -48,6 +48,8 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(static.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     clean = path.rstrip("/")
     if clean.endswith(".parquet"):
         files = static.inputFiles()
