@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.sources.tables import missing_path
+from quarry.sources.files import missing_path
 
 RUN_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),

@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.sources.files import missing_path
+
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("path", T.StringType()),
@@ -46,11 +48,6 @@ class BadKeyError(ValueError):
     """An upsert batch had NULL or repeated keys; the table is left unchanged."""
 
 
-def missing_path(error: AnalysisException) -> bool:
-    """Whether a read failed because nothing was written there yet."""
-    return error.getCondition() == "PATH_NOT_FOUND"
-
-
 class KeyedTable:
     """A table keyed by one column with atomic, repeatable commits (see module notes).
 
