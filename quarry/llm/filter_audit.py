@@ -5,25 +5,24 @@ the set of filters it fails (a mask of five bits), and the results of all 120
 orders follow from how many documents of a part have which mask.
 
 Whether a text repeats an earlier document's depends on all files. They are
-read as a stream of micro-batches; the state of each distinct text holds its
-smallest id so far. When a smaller one arrives, what was counted for the
-earlier one is taken back and it is counted as a repeat. Counters of later
-batches only add such changes, so new files never need old ones read again.
+read as a stream of micro-batches, and the smallest id of each distinct text so
+far is kept. When a smaller one arrives, what was counted for the earlier one is
+taken back and it is counted as a repeat. Each batch only adds such changes to
+the counters, so new files never need old ones read again.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from hashlib import sha256
 from itertools import permutations
 
-import pandas as pd
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from quarry.session import scratch_path, table_path
+from quarry.session import scratch_path, stored, table_path
+from quarry.sources.files import missing_path
 from quarry.streaming.reports import run_until_caught_up, stream_table
 
 FILTERS = "ABCDE"
@@ -31,7 +30,10 @@ REPEATED = 1 << FILTERS.index("E")
 CAPITALS = bytes(range(65, 91))
 SYMBOLS = b"#$%&*|"
 TRAILING = bytes(range(0x80, 0xC0))  # all but the first byte of a UTF-8 character
+NO_ID = 2**63 - 1  # rows without an id come after all others
+COUNTED = ("part", "mask", "good", "toxic")
 COUNTERS = "part string, mask int, good int, toxic int, rows long"
+TEXTS = "digest binary, place long, " + COUNTERS
 
 
 def failures(text: bytes) -> int:
@@ -51,60 +53,47 @@ def _marks(stream):
                                pa.array(map(failures, texts), pa.int32())], ["doc_id", "part", "digest", "mask"])
 
 
-def _combined(stream):
-    """Rows with one text joined to one: the smallest id, its rows, and rows known to be repeats.
+class AuditCounters:
+    """The documents of every part by the filters they fail, in a folder that all executors share.
 
-    So a text with a large share of all rows reaches its state as few rows.
+    Batch ``n`` writes two things under its number, and again if it is repeated
+    after a stop: ``texts``, its rows with the smallest id of their text so far,
+    and ``counters``, what it changes in the counts.
     """
-    for batch in stream:
-        found = {}
-        for doc_id, part, digest, mask, good, toxic in zip(*(c.to_pylist() for c in batch.columns)):
-            group = found.setdefault(digest, [doc_id, mask, Counter(), Counter()])
-            if _before(doc_id, group[0]):
-                group[3].update(group[2])
-                group[0], group[2] = doc_id, Counter()
-            group[2 if doc_id == group[0] else 3][part, good, toxic] += 1
-        listed = lambda c: [{"part": p, "good": g, "toxic": t, "rows": n} for (p, g, t), n in c.items()]
-        rows = [(d, *g[:2], listed(g[2]), listed(g[3])) for d, g in found.items()]
-        yield pa.RecordBatch.from_pylist(
-            [dict(zip(("digest", "doc_id", "mask", "first", "rest"), r)) for r in rows], COMBINED)
-
-
-_LIST = pa.list_(pa.struct([("part", pa.string()), ("good", pa.int32()), ("toxic", pa.int32()), ("rows", pa.int64())]))
-COMBINED = pa.schema([("digest", pa.binary()), ("doc_id", pa.int64()), ("mask", pa.int32()),
-                      ("first", _LIST), ("rest", _LIST)])
-_ROWS = "array<struct<part string, good int, toxic int, rows long>>"
-
-
-def _before(a: int | None, b: int | None) -> bool:
-    """Whether id ``a`` is smaller; a row without an id comes after all others."""
-    return a is not None and (b is None or a < b)
-
-
-def _changes(key, frames, state):
-    """How the rows of one distinct text change the counters, given its smallest id so far."""
-    doc_id, first = state.get if state.exists else (None, None)
-    first = first and [tuple(r) for r in first]
-    change = Counter()
-    for frame in frames:
-        for new_id, mask, rows, rest in frame[["doc_id", "mask", "first", "rest"]].itertuples(index=False, name=None):
-            new_id = None if pd.isna(new_id) else int(new_id)
-            rows, rest = ([(r["part"], r["good"], r["toxic"], r["rows"]) for r in x] for x in (rows, rest))
-            if first is None or new_id == doc_id:
-                doc_id, first = new_id, (first or []) + rows
-            elif _before(new_id, doc_id):
-                for *of, n in first:  # counted as unrepeated until now
-                    change[mask, *of] -= n
-                rest, doc_id, first = rest + first, new_id, rows
-            else:
-                rest, rows = rest + rows, []
-            for *of, n in rows:
-                change[mask, *of] += n
-            for *of, n in rest:
-                change[mask | REPEATED, *of] += n
-    state.update((doc_id, first))
-    yield pd.DataFrame([(p, m, g, t, n) for (m, p, g, t), n in change.items() if n],
-                       columns=["part", "mask", "good", "toxic", "rows"])
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        try:
+            return self.spark.read.schema(schema + ", batch long").parquet(f"{self.path}/{table}")
+        except AnalysisException as error:
+            if not missing_path(error):
+                raise
+            return self.spark.createDataFrame([], schema + ", batch long")
+
+    def add(self, marks: DataFrame, batch: int) -> None:
+        """Count the rows of a batch; take back what a smaller id of a text turns into repeats."""
+        new = marks.groupBy("digest").agg(F.min("place").alias("new"))
+        held = stored(self._read("texts", TEXTS).where(F.col("batch") < batch).join(new, "digest").drop("batch", "new"), "held_texts")
+        old = held.groupBy("digest").agg(F.min("place").alias("old"))
+        # Stored, so that a text with a third of all rows can be split in the joins.
+        least = stored(new.join(old, "digest", "left").select("digest", F.least("new", "old").alias("least"), "old"), "least")
+        placed = marks.join(least.drop("old"), "digest")
+        first = placed.where("place = least").groupBy("digest", "place", *COUNTED).agg(F.count(F.lit(1)).alias("rows"))
+        first.write.mode("overwrite").parquet(f"{self.path}/texts/batch={batch}")
+
+        repeated = F.col("mask").bitwiseOR(F.lit(REPEATED))
+        came = placed.withColumn("mask", F.when(F.col("place") > F.col("least"), repeated).otherwise(F.col("mask"))).withColumn("rows", F.lit(1))
+        gone = held.join(least.where("least < old"), "digest").where("place = old")
+        changes = (came.select(*COUNTED, "rows").unionByName(gone.select(*COUNTED, (-F.col("rows")).alias("rows")))
+                   .unionByName(gone.withColumn("mask", repeated).select(*COUNTED, "rows")))
+        (changes.groupBy(*COUNTED).agg(F.sum("rows").alias("rows")).where("rows <> 0")
+         .write.mode("overwrite").parquet(f"{self.path}/counters/batch={batch}"))
+
+    def read(self) -> DataFrame:
+        """``part``, ``mask`` of failed filters, ``good``, ``toxic`` and their ``rows``."""
+        return self._read("counters", COUNTERS).groupBy(*COUNTED).agg(F.sum("rows").alias("rows")).where("rows <> 0")
 
 
 def update_counters(docs: DataFrame, labels: DataFrame, work_dir: str) -> DataFrame:
@@ -112,29 +101,23 @@ def update_counters(docs: DataFrame, labels: DataFrame, work_dir: str) -> DataFr
 
     ``docs`` is a stream with ``doc_id``, ``text`` and the ``part`` to count
     by; ``labels`` has ``doc_id``, ``quality`` and ``toxic`` (0/1). Progress,
-    the state of the texts and the counters are kept in ``work_dir``: a later
-    call reads only new files, and a stopped one goes on where it was. Returns
-    the rows of every ``part``, ``mask`` of failed filters, ``good`` and ``toxic``.
+    the smallest ids and the counters are kept in ``work_dir``: a later call
+    reads only new files, and a stopped one goes on where it was.
     """
     flags = labels.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("of")).agg(
         F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
-    marks = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("part").cast("string"), F.lit("")).alias("part"),
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("part").cast("string"), F.lit("")).alias("part"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
-    marks = (marks.mapInArrow(_marks, "doc_id long, part string, digest binary, mask int")
-             .join(flags, F.col("doc_id") == F.col("of"), "left").na.fill(0, ["good", "toxic"])
-             .select("doc_id", "part", "digest", "mask", "good", "toxic"))
-    texts = marks.mapInArrow(_combined, f"digest binary, doc_id long, mask int, first {_ROWS}, rest {_ROWS}")
-    changes = texts.groupBy("digest").applyInPandasWithState(
-        _changes, COUNTERS, f"doc_id long, first {_ROWS}", "append", GroupStateTimeout.NoTimeout)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        # A batch that is repeated after a stop replaces what it had written.
-        (batch.groupBy("part", "mask", "good", "toxic").agg(F.sum("rows").alias("rows"))
-         .write.mode("overwrite").parquet(f"{work_dir}/counters/batch={batch_id}"))
-    run_until_caught_up(changes.writeStream.foreachBatch(add).option("checkpointLocation", f"{work_dir}/progress")
+    counters = AuditCounters(docs.sparkSession, work_dir)
+
+    def add(batch: DataFrame, number: int) -> None:
+        marks = (batch.mapInArrow(_marks, "doc_id long, part string, digest binary, mask int")
+                 .join(flags, F.col("doc_id") == F.col("of"), "left").na.fill(0, ["good", "toxic"])
+                 .select("digest", F.coalesce("doc_id", F.lit(NO_ID)).alias("place"), *COUNTED))
+        counters.add(stored(marks, "marks"), number)
+    run_until_caught_up(texts.writeStream.foreachBatch(add).option("checkpointLocation", f"{work_dir}/progress")
                         .trigger(availableNow=True).start())
-    return (docs.sparkSession.read.schema(COUNTERS).parquet(f"{work_dir}/counters")
-            .groupBy("part", "mask", "good", "toxic").agg(F.sum("rows").alias("rows")).where("rows <> 0"))
+    return counters.read()
 
 
 def filter_orders(counters: DataFrame) -> DataFrame:
