@@ -43,16 +43,15 @@ def labelled_sample(labels: DataFrame, label: str, per_class: int, id_col: str =
     """At most ``per_class`` ids of each label: ``doc_id``, ``label``.
 
     The ids with the smallest hashes are taken, so the choice depends on
-    neither order nor partitions. Null ids or labels are never taken.
+    neither order nor partitions. Null ids or labels are never taken; without
+    any others the result is empty.
     """
     ids = (labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
            .dropna().dropDuplicates(["doc_id"]))
     parts = [ids.where(F.col("label") == r.label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
              for r in ids.select("label").distinct().orderBy("label").collect()]
-    if not parts:
-        raise ValueError("there are no labelled rows to learn from")
-    out = parts[0]
-    for p in parts[1:]:
+    out = ids.limit(0)
+    for p in parts:
         out = out.unionByName(p)
     return out
 

@@ -98,7 +98,7 @@ def fit_ordinal(docs: DataFrame, ratings: DataFrame, grade: str = "grade", per_g
     y = got.column("label").to_numpy()
     lists = lambda name: [x.values.to_numpy() for x in got.column(name)]
     x = Rows(lists("buckets"), lists("shares"), 1 << BUCKET_BITS)
-    grades = int(ratings.agg(F.max(grade)).first()[0])
+    grades = max(int(ratings.agg(F.max(grade)).first()[0] or 0), 1)
     share = {r[0]: r[1] for r in ratings.groupBy(grade).count().collect()}
     weight = np.array([share[g] / max((y == g).sum(), 1) for g in y.tolist()])
     weight /= max(weight.sum(), 1e-9)
@@ -137,7 +137,8 @@ def rated_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Grade 0 is poor text, 1 is good text with abuse in it, 2 is good and clean.
     Returns ``doc_id``, ``expected_grade``, ``tail_probability`` of good text,
-    and ``kept``, whether that is one half at least.
+    and ``kept``, whether that is one half at least. Null and empty texts get
+    grade 0; without labels, every text with words is kept.
     """
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2)
     model = fit_ordinal(docs, labels.select("doc_id", grade.alias("grade")).dropna())

@@ -6,6 +6,8 @@ is how ``bytes.split()`` cuts. Null texts count as empty.
 
 from __future__ import annotations
 
+from functools import cached_property, lru_cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -39,11 +41,18 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def _powers(n: int) -> np.ndarray:
-    """Powers 0 to n - 1 of the hash base, modulo 2**64."""
-    out = np.full(max(n, 1), _BASE, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+SLICE = 1 << 18
+
+
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, modulo 2**64, for one slice of bytes."""
+    out = []
+    for base in (int(_BASE), pow(int(_BASE), -1, 2**64)):
+        table = np.full(SLICE + 1, base, np.uint64)
+        table[0] = 1
+        out.append(np.multiply.accumulate(table))
+    return out[0], out[1]
 
 
 class Words:
@@ -71,29 +80,46 @@ class Words:
         self.doc = np.searchsorted(self.doc_end, self.start, side="right")
         self.first = np.searchsorted(self.doc, np.arange(self.n_docs + 1))
 
-    @property
+    @cached_property
     def hash(self) -> np.ndarray:
-        return self.prefix_hash(None)
+        return self.prefix_hashes([None])[0]
 
-    def prefix_hash(self, size: int | None) -> np.ndarray:
-        """Hash of each word's first ``size`` bytes (of all bytes for None).
+    def prefix_hashes(self, sizes: list[int | None]) -> np.ndarray:
+        """For each size, the hash of every word's first bytes (of all bytes for None).
 
         A polynomial hash read off running sums: 64-bit arithmetic wraps and
-        the base is odd, so dividing by a power of it is a multiplication.
+        the base is odd, so dividing by a power of it is a multiplication. The
+        text is taken in slices of whole words, so memory stays small.
         """
-        if not hasattr(self, "_sums"):
-            power = _powers(len(self.data))
-            terms = (self.data.astype(np.uint64) + np.uint64(1)) * power
-            self._sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)))
-            inverse = np.uint64(pow(int(_BASE), -1, 2**64))
-            back = np.full(len(self.data) + 1, inverse, np.uint64)
-            back[0] = 1
-            self._back = np.multiply.accumulate(back)
-        end = self.end if size is None else np.minimum(self.end, self.start + size)
-        return mixed((self._sums[end] - self._sums[self.start]) * self._back[self.start])
-
-
-def batches(stream, max_bytes: int = 8 << 20):
+        power, back = _powers()
+        out = np.zeros((len(sizes), len(self.start)), np.uint64)
+        i = 0
+        while i < len(self.start):
+            begin = self.start[i]
+            j = int(np.searchsorted(self.end, begin + SLICE, side="right"))
+            if j == i:
+                out[:, i] = [self._long_word(i, size) for size in sizes]
+                i += 1
+                continue
+            part = self.data[begin:self.end[j - 1]].astype(np.uint64) + np.uint64(1)
+            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(part * power[:len(part)], dtype=np.uint64)))
+            start, end = self.start[i:j] - begin, self.end[i:j] - begin
+            for k, size in enumerate(sizes):
+                stop = end if size is None else np.minimum(end, start + size)
+                out[k, i:j] = (sums[stop] - sums[start]) * back[start]
+            i = j
+        return mixed(out)
+
+    def _long_word(self, i: int, size: int | None) -> int:
+        """The sum behind the hash of a word that is longer than a slice."""
+        end, total = self.end[i] if size is None else min(self.end[i], self.start[i] + size), 0
+        for at in range(self.start[i], end, SLICE):
+            part = self.data[at:min(at + SLICE, end)].astype(np.uint64) + np.uint64(1)
+            total += int((part * _powers()[0][:len(part)]).sum(dtype=np.uint64)) * pow(int(_BASE), int(at - self.start[i]), 2**64)
+        return total % 2**64
+
+
+def batches(stream, max_bytes: int = 2 << 20):
     """Cut Arrow record batches so that each holds about ``max_bytes`` of text at most.
 
     A single longer text stays whole in a batch of its own.

@@ -56,8 +56,8 @@ def identity_partners(terms: str = IDENTITY_TERMS) -> tuple[dict[str, str], re.P
 def presence(words: Words, keep=None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct (text, feature) pairs, in order; only features that ``keep`` lets through."""
     doc, found = [], []
-    for k, size in enumerate(PREFIXES):
-        h = words.prefix_hash(size) + np.uint64(k)
+    for k, h in enumerate(words.prefix_hashes(PREFIXES)):
+        h = h + np.uint64(k)
         here = slice(None) if keep is None else np.flatnonzero(keep(h))
         doc.append(words.doc[here])
         found.append(h[here])
@@ -127,6 +127,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_c
     ``most_features`` whose presence differs most between the labels.
     ``invariance`` weighs squared score changes between twins. Texts are weighed
     by their label's share in all labels, so scores don't depend on the bound.
+    Null ids, labels and texts are left out. If there is nothing to learn from,
+    all texts get one score, under one half where no label is toxic.
     """
     chosen = labelled_sample(labels, label, per_class, id_col)
     partner, term = identity_partners(terms)
@@ -192,7 +194,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_c
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score all documents by a model that a fifth of the labelled ones is held out from.
 
-    Returns ``doc_id``, ``held_out``, ``score``, ``predicted`` (1 from a score of 0.5).
+    Returns ``doc_id``, ``held_out``, ``score``, ``predicted`` (1 from a score of 0.5)
+    for every row. Null and empty texts are scored as texts without words.
     """
     model = fit_toxicity(docs, labels.where(~held_out("doc_id", 0)))
     return model.score(docs).select("doc_id", held_out("doc_id", 0).alias("held_out"), "score",

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from pyspark.sql import functions as F
 
 from quarry.llm import ordinal_quality as oq
 from quarry.llm import toxicity as tx
+from quarry.llm.text import Words
 
 WORDS = [a + b for a in "ba de fi go lu ma ne po ra su ti vo".split() for b in "lin dor mek tas pon rab".split()]
 
@@ -74,3 +77,23 @@ def test_odd_rows(spark, odd_dir):
         assert found.count() == both.count()
         assert found.dropna(subset=found.columns[1:]).count() == both.count()
     assert tx.fit_toxicity(docs, labels).score(docs.limit(0)).count() == 0
+
+
+def test_few_or_no_labels(spark):
+    # Made-up rows: only poor texts are rated, or none at all.
+    docs = spark.createDataFrame([(i, "some words " * i) for i in range(9)] + [(9, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 0, 0) for i in range(9)], "doc_id long, quality int, toxic int")
+    poor = oq.rated_quality(docs, labels).collect()
+    assert len(poor) == 10 and not any(r.kept for r in poor)
+    assert [r.kept for r in oq.rated_quality(docs, labels.limit(0)).orderBy("doc_id").collect()] == [False, *[True] * 8, False]
+    for few in (labels, labels.limit(0)):
+        assert {r.predicted for r in tx.toxicity_scores(docs, few).collect()} == {0}
+
+
+def test_hashes_of_prefixes_do_not_depend_on_slices():
+    words = ["w" * n + str(n) for n in (1, 3, 30, 70_000, 5, 600_000, 2)] * 2
+    whole = Words(pa.array([" ".join(words).encode()], pa.binary()))
+    alone = [Words(pa.array([w.encode()], pa.binary())) for w in words]
+    for k, size in enumerate((4, None)):
+        assert whole.prefix_hashes([4, None])[k].tolist() == [w.prefix_hashes([size])[0, 0] for w in alone]
+    assert len(set(whole.hash.tolist())) == 7

@@ -9,12 +9,13 @@ import corpus_pipeline as cp
 
 def test_stages_keep_the_columns_and_drop_what_they_should(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").limit(300)
+    clashing = ["_id", "_spans", "_digest", "digest", "rows", "row", "spans", "a.b"]
     text = " ".join(f"word{i}" for i in range(300))
     # Made-up rows: copies, a near copy, nulls in all columns, a repeated row, one id with two texts.
     odd = [(-9, text, "en", "s", 5), (-8, text + " ", "en", "s", 5), (-7, text + " end", None, None, None),
            (-7, text + " end", None, None, None), (None, None, None, None, None), (None, "", None, None, None),
            (-6, "one text", "en", "s", 1), (-6, "another text", "en", "s", 1)]
-    docs = docs.unionByName(spark.createDataFrame(odd, docs.schema))
+    docs = docs.unionByName(spark.createDataFrame(odd, docs.schema)).select("*", *[F.lit(7).alias(c) for c in clashing])
     left = docs
     for name, stage in cp.STAGES[:-1]:
         before = left
