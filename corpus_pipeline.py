@@ -6,7 +6,9 @@ the documents that the one before it kept, writes them as Parquet and leaves
 their columns as they are, except that cut texts get a new ``n_chars``.
 
 Rows without an id pass the stages that compare documents by id; rows that
-share an id are kept or dropped together.
+share an id are kept or dropped together. Null and empty texts pass as texts
+without words. Further columns, whatever their names, stay with their rows up to
+the packing. Long texts are never cut short; one task holds a text at a time.
 """
 
 from __future__ import annotations
@@ -34,25 +36,26 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text; texts that differ in white space only are copies."""
     found = deduplicate(docs, DigestIndex(spark, scratch_path(spark, "digest_index")))
     keys = stored(found.groupBy("doc_id", "digest").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
-                  .where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), "rows"), "kept")
-    digest = F.unhex(F.sha2(normalised(F.col("text")), 256))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (digest == F.col("_digest"))
-    once = docs.join(keys.where("rows = 1"), same, "left_semi")
-    repeated = keys.where("rows > 1")
+                  .where("kept").drop("kept"), "kept")
+    digest = F.unhex(F.sha2(normalised(docs["text"]), 256))
+
+    def among(some: DataFrame) -> DataFrame:
+        return docs.join(some, docs["doc_id"].eqNullSafe(some["doc_id"]) & (digest == some["digest"]), "left_semi")
+    once, repeated = among(keys.where(keys["rows"] == 1)), keys.where(keys["rows"] > 1)
     if repeated.isEmpty():
         return once
     # Rows with one id and one text: the longest original, and one of equal ones.
-    several = (docs.join(repeated, same, "left_semi").withColumn("_digest", digest)
-               .groupBy("doc_id", "_digest").agg(F.max_by(F.struct(*docs.columns), F.char_length("text")).alias("r")))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    several = among(repeated).groupBy(F.col("doc_id"), F.unhex(F.sha2(normalised(F.col("text")), 256))).agg(
+        F.max_by(row, F.char_length("text")).alias("r"))
     return once.unionByName(several.select("r.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates."""
     groups = near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct()
-    named = docs.join(first, F.col("doc_id") == F.col("_id"), "left_semi")
-    return named.unionByName(docs.where("doc_id IS NULL"))
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first, docs["doc_id"] == first["doc_id"], "left_semi").unionByName(docs.where("doc_id IS NULL"))
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
