@@ -107,13 +107,18 @@ def stored(df, name: str = "step"):
 
 
 def discard(df) -> None:
-    """Delete the files behind a DataFrame that ``stored`` returned in this run."""
+    """Delete the files behind a DataFrame that ``stored`` returned in this run.
+
+    Spark keeps the shuffle files of finished steps until the driver collects
+    the plans behind them, so that is asked for as well.
+    """
     spark = df.sparkSession
     root = checkpoint_root(spark)
     for folder in {f.rpartition("/")[0] for f in df.inputFiles()}:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         if f"{root.split(':', 1)[-1].lstrip('/')}/quarry/" in folder:
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    spark._jvm.System.gc()
 
 
 def table_path(data_dir: str, name: str) -> str:
