@@ -40,13 +40,11 @@ def parse_timestamp_text(c: str | Column) -> Column:
 
     One regular expression checks the shape (four-digit year, one- or
     two-digit other fields, no fraction, seconds up to 59); impossible dates
-    and times (Feb 30, hour 24) give NULL. The fields are combined without a
-    time zone, so the result is the same in every session.
+    and times (Feb 30, hour 24) give NULL. The type has no time zone, so the
+    result is the same in every session.
     """
     c = col_of(c)
-    fields = F.split(c, "[- :]", 6)
-    parts = [fields.getItem(i).cast("int") for i in range(6)]
-    return F.when(c.rlike(_TIMESTAMP_TEXT), F.try_make_timestamp_ntz(*parts))
+    return F.when(c.rlike(_TIMESTAMP_TEXT), c.try_cast("timestamp_ntz"))
 
 
 def is_integer_text(c: str | Column) -> Column:
@@ -85,6 +83,13 @@ def decode_payment(code: str | Column) -> Column:
     return F.try_element_at(F.create_map(*pairs), col_of(code))
 
 
+def whole_seconds(start: str | Column, end: str | Column) -> Column:
+    """Seconds between two timestamps without a time zone, rounded down."""
+    gap = col_of(end) - col_of(start)
+    part = lambda unit: F.extract(F.lit(unit), gap)
+    return F.floor(part("DAY") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND")).cast("int")
+
+
 def month_bucket(ts: str | Column) -> Column:
     """Calendar month of a timestamp as 'yyyy-MM' text."""
     return F.date_format(col_of(ts), "yyyy-MM")

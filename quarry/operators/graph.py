@@ -17,13 +17,13 @@ from quarry.session import discard, stored
 def bfs_hops(edges: DataFrame, source, src: str = "src", dst: str = "dst") -> DataFrame:
     """Least number of directed edges from ``source`` to every reachable node.
 
-    Returns ``code`` and ``hops`` (the source has 0). Each round expands only
+    Returns ``code`` and ``hops`` (the source has 0; None reaches nothing). Each round expands only
     the newest frontier and drops nodes already reached (an anti-join), so
     every node is visited once; the search ends when a round reaches nothing.
     """
     e = stored(edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d"))
                .where(F.col("_s").isNotNull() & F.col("_d").isNotNull()).distinct(), "edges")
-    visited = edges.sparkSession.createDataFrame([(source, 0)], "code string, hops int")
+    visited = edges.sparkSession.createDataFrame([(source, 0)], "code string, hops int").where("code IS NOT NULL")
     frontier, hop = visited, 0
     while True:
         hop += 1

@@ -7,8 +7,8 @@ current version of a location id is the one from the latest fetch
 (``fetched_at``, then ``fetch_id``).
 
 Versions are reduced per id with ``max_by`` (a partial aggregate), so an id
-fetched very often never lands whole in one task. Loaded rows are upserted by
-id into a :class:`~quarry.sources.tables.KeyedTable`.
+fetched very often never lands whole in one task. Loaded rows go to a
+:class:`~quarry.sources.tables.BatchTable` that takes the latest fetch of each id.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from quarry.operators.relational import top_k
 from quarry.session import scratch_path
 from quarry.sources.files import read_table
-from quarry.sources.tables import KeyedTable, latest_by_key
+from quarry.sources.tables import BatchTable, EmptyBatchError, latest_by_key
 
 LOCATION_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -47,7 +47,7 @@ TARGET_SCHEMA = T.StructType([
     T.StructField("dimension", T.StringType()),
     T.StructField("resident_cnt", T.IntegerType()),
 ])
-# Target rows that also remember which fetch produced them (newer-wins upserts);
+# Stored rows also remember which fetch produced them, so that newer ones win;
 # fetch times are kept without a time zone, as stored.
 TRACKED_SCHEMA = T.StructType(TARGET_SCHEMA.fields + [
     T.StructField("fetched_at", T.TimestampNTZType()),
@@ -90,7 +90,7 @@ WHERE status <> 200 OR NOT coalesce(json_valid(body), false)
 """
 
 
-def location_versions(pages: DataFrame) -> DataFrame:
+def fetched_locations(pages: DataFrame) -> DataFrame:
     """One row per result element with an id of a usable fetch, with its page position."""
     usable = classify_fetches(pages).where(F.col("reason").isNull())
     return usable.select(
@@ -103,7 +103,7 @@ def location_versions(pages: DataFrame) -> DataFrame:
 
 def current_locations(pages: DataFrame) -> DataFrame:
     """The latest version of every location id."""
-    return latest_by_key(location_versions(pages), "id",
+    return latest_by_key(fetched_locations(pages), "id",
                          [F.col("fetched_at"), F.col("fetch_id")])
 
 
@@ -160,9 +160,13 @@ def largest_locations(pages: DataFrame, k: int = 3) -> DataFrame:
     Ties go to the lower page, then the earlier position in the page, then
     the smaller id, so the order is the one a reader of the pages sees.
     """
-    ranked = top_k(current_locations(pages),
-                   [F.desc("resident_cnt"), F.asc("page"), F.asc("position"), F.asc("id")], k)
-    return to_target_rows(ranked)
+    return to_target_rows(largest_rows(pages, k))
+
+
+def largest_rows(pages: DataFrame, k: int) -> DataFrame:
+    """The rows behind :func:`largest_locations`, with all their columns."""
+    return top_k(current_locations(pages),
+                 [F.desc("resident_cnt"), F.asc("page"), F.asc("position"), F.asc("id")], k)
 
 
 def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,73 +185,81 @@ def top_locations_job(spark: SparkSession, pages_path: str, table_root: str,
                       failed_path: str) -> DataFrame:
     """Load the three largest locations and upsert them by id into the table.
 
-    Creates the target if missing, writes the unusable fetches to
-    ``failed_path``, and upserts atomically (an empty batch raises and leaves
-    the target unchanged). Returns the target after the upsert.
+    Writes the unusable fetches to ``failed_path``. The batch is named for the
+    latest fetch among the pages, so running the job on the same pages again
+    changes nothing; without any usable row it raises and changes nothing.
+    Returns the table after the upsert.
     """
     pages = spark.read.parquet(pages_path)
     unusable_fetches(pages).write.mode("overwrite").parquet(failed_path)
-    table = KeyedTable(spark, table_root, "id", TARGET_SCHEMA)
-    table.ensure()
-    table.upsert(largest_locations(pages))
-    return table.read()
-
+    top = to_tracked_rows(largest_rows(pages, 3))
+    if top.isEmpty():
+        raise EmptyBatchError(f"no usable locations in {pages_path}; {table_root} was not changed")
+    table = location_table(spark, table_root, "string")
+    table.write(top, pages.agg(F.date_format(F.max("fetched_at"), "yyyyMMddHHmmssSSSSSS")).first()[0])
+    return current_rows(table)
 
-# -------------------------------------------------------- daily replay
-
-def fetch_days(pages: DataFrame) -> list:
-    """The calendar days that have fetches, in order (one entry per day)."""
-    return [r.day for r in pages.select(F.to_date("fetched_at").alias("day")).distinct()
-            .orderBy("day").collect()]
 
+# -------------------------------------------------------- daily upserts
 
 def to_tracked_rows(locations: DataFrame) -> DataFrame:
-    """Target rows plus the fetch that produced them (for newer-wins upserts)."""
+    """Target rows plus the fetch that produced them."""
     return locations.select(F.col("id").cast("string").alias("id"), "name", "type",
                             "dimension", "resident_cnt", "fetched_at", "fetch_id")
 
 
-def day_batch(pages: DataFrame, day) -> DataFrame:
-    """The usable versions fetched on one day, reduced to one per id."""
-    todays = pages.where(F.to_date("fetched_at") == F.lit(day))
-    return to_tracked_rows(current_locations(todays))
+def location_table(spark: SparkSession, root: str, batch_type: str = "date") -> BatchTable:
+    """The location table; its batches are fetch days unless told otherwise."""
+    return BatchTable(spark, root, TRACKED_SCHEMA, batch_type)
+
 
+def current_rows(table: BatchTable) -> DataFrame:
+    """The target rows: each id as its latest fetch had it, whichever batch that came in."""
+    return table.current("id", [F.col("fetched_at"), F.col("fetch_id")]).select(*TARGET_SCHEMA.fieldNames())
 
-def location_table(spark: SparkSession, root: str) -> KeyedTable:
-    """The location table keyed by id, remembering each row's fetch."""
-    return KeyedTable(spark, root, "id", TRACKED_SCHEMA, newer=("fetched_at", "fetch_id"))
 
+def daily_rows(pages: DataFrame) -> DataFrame:
+    """For every fetch day, the latest usable version of each id fetched on it."""
+    versions = fetched_locations(pages).withColumn("_k", F.struct("id", F.to_date("fetched_at")))
+    rows = latest_by_key(versions, "_k", [F.col("fetched_at"), F.col("fetch_id")])
+    return to_tracked_rows(rows).withColumn("batch", F.to_date("fetched_at"))
 
-def upsert_day(table: KeyedTable, pages: DataFrame, day) -> int | None:
+
+def upsert_day(table: BatchTable, pages: DataFrame, day) -> None:
     """The scheduled daily job: upsert one day's versions by id.
 
-    A stored row is replaced only by a version from a later fetch, so
-    rerunning any day, even an old one, leaves the table unchanged. A day
+    Rerunning any day, even an old one, replaces that day's rows only. A day
     without usable rows raises and changes nothing.
     """
-    return table.upsert(day_batch(pages, day))
+    rows = daily_rows(pages.where(F.to_date("fetched_at") == F.lit(day)))
+    if rows.isEmpty():
+        raise EmptyBatchError(f"no usable locations were fetched on {day}; {table.path} was not changed")
+    table.write_all(rows)
 
 
-def replay_daily_upserts(spark: SparkSession, pages: DataFrame, table_root: str) -> DataFrame:
-    """Run the daily upsert for every fetch day in order; return the final table.
+def replay_daily_upserts(pages: DataFrame, table: BatchTable) -> DataFrame:
+    """Run the daily upsert for all fetch days; returns the days that failed.
 
-    Days whose fetches are all unusable are skipped, as the scheduled run for
-    that day would fail without touching the table.
+    Days don't depend on each other, so the pages are parsed once and all days
+    written in one job. A day without usable rows is a failed run: it is
+    reported (``day``, ``fetches``) and changes nothing.
     """
-    table = location_table(spark, table_root)
-    table.ensure()
-    usable = classify_fetches(pages).where(F.col("reason").isNull()).drop("doc", "reason")
-    usable_days = set(fetch_days(usable))
-    for day in fetch_days(pages):
-        if day in usable_days:
-            upsert_day(table, usable, day)
-    return table.read().select(*TARGET_SCHEMA.fieldNames())
+    table.write_all(daily_rows(pages))
+    days = pages.groupBy(F.to_date("fetched_at").alias("day")).agg(F.count(F.lit(1)).alias("fetches"))
+    written = table.rows().select(F.col("batch").alias("day")).distinct()
+    return days.join(written, "day", "left_anti")
 
 
 def location_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the fetches day by day as upserts into a fresh location table."""
-    pages = read_table(spark, data_dir, "location_pages")
-    return replay_daily_upserts(spark, pages, scratch_path(spark, "location_table"))
+    """Replay the fetches day by day as upserts into a fresh location table.
+
+    Failed days are written next to the table, under ``failed_days``.
+    """
+    root = scratch_path(spark, "location_table")
+    table = location_table(spark, f"{root}/locations")
+    failed = replay_daily_upserts(read_table(spark, data_dir, "location_pages"), table)
+    failed.write.parquet(f"{root}/failed_days")
+    return current_rows(table)
 
 
 LOCATION_DAILY_UPSERT_SQL = f"""
@@ -267,7 +279,7 @@ def resident_history(pages: DataFrame) -> DataFrame:
     change is a window per location over its fetch days only.
     """
     daily = latest_by_key(
-        location_versions(pages).withColumn("fetch_day", F.to_date("fetched_at"))
+        fetched_locations(pages).withColumn("fetch_day", F.to_date("fetched_at"))
         .withColumn("_k", F.struct("id", "fetch_day")),
         "_k", [F.col("fetched_at"), F.col("fetch_id")])
     w = Window.partitionBy("id").orderBy("fetch_day")
@@ -293,6 +305,43 @@ FROM daily
 """
 
 
+# ------------------------------------------------------- change history
+
+def change_history(pages: DataFrame) -> DataFrame:
+    """Every version of every location with the period in which it was valid.
+
+    A version begins at an id's first fetch and whenever its name, type,
+    dimension or number of residents differs from the fetch before, so a return
+    to an earlier state is a new version. The current one has no ``valid_to``.
+    Fetches of one id at the same time are reduced to the latest before they
+    are put in order.
+    """
+    state = ["name", "type", "dimension", "resident_cnt"]
+    fetches = fetched_locations(pages).groupBy("id", F.col("fetched_at").alias("valid_from")).agg(
+        F.max_by(F.struct(*state), "fetch_id").alias("state"))
+    in_order = Window.partitionBy("id").orderBy("valid_from")
+    changed = fetches.withColumn("before", F.lag("state").over(in_order)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return changed.select("id", "state.*", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"))
+
+
+def location_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full change history of every location."""
+    return change_history(read_table(spark, data_dir, "location_pages"))
+
+
+LOCATION_VERSIONS_SQL = f"""
+WITH {_VERSIONS_SQL},
+f AS (
+  SELECT id, name, type, dimension, resident_cnt, fetched_at AS valid_from FROM versions WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, fetched_at ORDER BY fetch_id DESC) = 1),
+c AS (
+  SELECT * FROM f WINDOW w AS (PARTITION BY id ORDER BY valid_from)
+  QUALIFY row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w OR type IS DISTINCT FROM lag(type) OVER w
+       OR dimension IS DISTINCT FROM lag(dimension) OVER w OR resident_cnt IS DISTINCT FROM lag(resident_cnt) OVER w)
+SELECT *, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to FROM c
+"""
+
+
 # ------------------------------------------------------- by dimension
 
 def dimension_summary(pages: DataFrame) -> DataFrame:

@@ -15,10 +15,11 @@ from quarry.operators.relational import top_k
 from quarry.sources.files import read_table
 
 
-def busiest_origin(flights: DataFrame) -> str:
-    """The origin code with the most rows (ties: smallest code)."""
+def busiest_origin(flights: DataFrame) -> str | None:
+    """The origin code with the most rows (ties: smallest code); None without flights."""
     counts = flights.groupBy("ORIGIN_AIRPORT").agg(F.count(F.lit(1)).alias("n"))
-    return top_k(counts, [F.desc("n"), F.asc("ORIGIN_AIRPORT")], 1).first()["ORIGIN_AIRPORT"]
+    first = top_k(counts, [F.desc("n"), F.asc("ORIGIN_AIRPORT")], 1).first()
+    return first and first["ORIGIN_AIRPORT"]
 
 
 def hops_from_busiest(flights: DataFrame) -> DataFrame:

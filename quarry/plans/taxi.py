@@ -340,14 +340,14 @@ def raw_profile(raw: DataFrame) -> DataFrame:
     parsed = raw.select(
         *TAXI_COLUMNS,
         parse_timestamp_text("tpep_pickup_datetime").alias("_pickup"),
-        parse_int_text("payment_type").alias("_payment"),
-        parse_decimal_text("tip_amount").alias("_tip"))
+        is_integer_text("payment_type").alias("_payment"),
+        parse_decimal_text("tip_amount", 28, 10).alias("_tip"))
     metrics = [dq.size()]
     metrics += [dq.Metric("Column", c, "Completeness",
                           dq.share_if(F.col(c).isNotNull() & (F.trim(F.col(c)) != "")))
                 for c in TAXI_COLUMNS]
     metrics += [dq.compliance("pickup unparsable", F.col("_pickup").isNull()),
-                dq.compliance("payment unparsable", F.col("_payment").isNull()),
+                dq.compliance("payment unparsable", ~F.col("_payment")),
                 dq.compliance("tip unparsable", F.col("_tip").isNull())]
     return dq.analyze(parsed, metrics)
 
@@ -370,7 +370,7 @@ SELECT 'Column', c, 'Completeness', v FROM (
 UNION ALL
 SELECT 'Column', 'pickup unparsable', 'Compliance', avg(CASE WHEN pickup_at IS NULL THEN 1.0 ELSE 0.0 END) FROM parsed
 UNION ALL
-SELECT 'Column', 'payment unparsable', 'Compliance', avg(CASE WHEN payment_code IS NULL THEN 1.0 ELSE 0.0 END) FROM parsed
+SELECT 'Column', 'payment unparsable', 'Compliance', avg(CASE WHEN regexp_full_match(payment_type, ' *[+-]?[0-9]+ *') THEN 0.0 ELSE 1.0 END) FROM parsed
 UNION ALL
 SELECT 'Column', 'tip unparsable', 'Compliance', avg(CASE WHEN tip IS NULL THEN 1.0 ELSE 0.0 END) FROM parsed
 """

@@ -1,29 +1,12 @@
-"""Keyed tables with atomic, repeatable upserts on plain Parquet.
-
-Parquet has no MERGE, and a path cannot be overwritten while it is being
-read. A :class:`KeyedTable` therefore only ever adds: a commit writes its own
-rows to a new folder and then appends one row to a small commit log (``_log``).
-Readers take the logged folders and reduce them to the latest row of each key,
-so a commit becomes visible only after it is completely written, and costs as
-much as its batch, however large the table is:
-
-* a stop before the log append leaves an unlogged folder that nobody reads, so
-  a rerun never duplicates keys;
-* an empty batch, or one with NULL or repeated keys, raises before it is logged;
-* a commit may carry a ``tag`` (e.g. a streaming batch id); a tag already in
-  the log is skipped, so a replayed micro-batch changes nothing;
-* :meth:`KeyedTable.replace` starts the table anew, which also merges the
-  folders of many small commits: ``table.replace(table.read())``.
-
-Rows are sorted by the key within files. One writer at a time is assumed;
-readers never block.
+"""Tables that grow batch by batch, on plain Parquet.
+
+Every batch (a day, a run or a micro-batch) is one partition of the table, and
+writing it again replaces it: a rerun never repeats rows. Current rows are taken
+on reading, by key. A batch without rows writes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,125 +14,49 @@ from pyspark.sql import types as T
 
 from quarry.sources.files import missing_path
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("tag", T.StringType()),
-    T.StructField("whole", T.BooleanType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
-
 
 class EmptyBatchError(ValueError):
-    """An upsert batch had no rows; the table is left unchanged."""
+    """A batch had no rows; the table is left unchanged."""
 
 
-class BadKeyError(ValueError):
-    """An upsert batch had NULL or repeated keys; the table is left unchanged."""
+class BatchTable:
+    """Rows of a fixed schema under ``path``, partitioned by ``batch``.
 
+    ``batch_type`` is the Spark type of the batch names, so that they are
+    compared as numbers, dates or text.
+    """
 
-class KeyedTable:
-    """A table keyed by one column with atomic, repeatable commits (see module notes).
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, batch_type: str = "string"):
+        self.spark, self.path, self.batch_type = spark, path.rstrip("/"), batch_type
+        self.schema = spark.createDataFrame([], schema).schema
 
-    ``newer`` names ordering columns: a row then replaces a stored row of its
-    key only when its ordering value is greater, so older data never overwrites
-    newer data. Without them, the later commit wins.
-    """
+    def write(self, rows: DataFrame, batch) -> None:
+        """Write one batch, in place of what it had before."""
+        self.write_all(rows.select(*self.schema.fieldNames(), F.lit(batch).alias("batch")))
 
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType,
-                 newer: tuple[str, ...] = ()):
-        self.spark, self.root, self.key, self.schema = spark, root.rstrip("/"), key, schema
-        self.newer = newer
+    def write_all(self, rows: DataFrame) -> None:
+        """Write rows of any number of batches, each named in the column ``batch``."""
+        (rows.select(*self.schema.fieldNames(), F.col("batch").cast(self.batch_type).alias("batch"))
+         .write.partitionBy("batch").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path))
 
-    # ------------------------------------------------------------------ log
-    def _log(self) -> DataFrame | None:
+    def rows(self) -> DataFrame:
+        """All rows with their ``batch``; none if nothing was written yet."""
+        schema = T.StructType([*self.schema.fields, *self.spark.createDataFrame([], f"batch {self.batch_type}").schema.fields])
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
+            return self.spark.read.schema(schema).parquet(self.path)
         except AnalysisException as error:
-            if missing_path(error):
-                return None
-            raise
-
-    def _commits(self) -> list:
-        """The commits that make up the table: the last whole one and all after it."""
-        log = self._log()
-        if log is None:
-            return []
-        first = log.where("whole").agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
-        return log.where(F.col("version") >= first).orderBy("version").collect()
-
-    def has_tag(self, tag: str) -> bool:
-        """Whether a commit with this tag is already in the log."""
-        log = self._log()
-        return log is not None and not log.where(F.col("tag") == tag).isEmpty()
-
-    def exists(self) -> bool:
-        """Whether the table has a commit."""
-        return bool(self._commits())
-
-    # ------------------------------------------------------------------ read
-    def read(self) -> DataFrame:
-        """The table as of the last commit."""
-        commits = self._commits()
-        if not commits:
-            raise FileNotFoundError(f"table {self.root} has no committed version")
-        schema = T.StructType([*self.schema.fields, T.StructField("_version", T.LongType())])
-        rows = self.spark.read.schema(schema).parquet(*[c.path for c in commits])
-        if len(commits) > 1:
-            # Of rows that are equally new, the stored one stays.
-            order = [*map(F.col, self.newer), -F.col("_version")] if self.newer else [F.col("_version")]
-            rows = latest_by_key(rows, self.key, order)
-        return rows.select(*self.schema.fieldNames())
-
-    def ensure(self) -> None:
-        """Create the table (an empty first commit) if it does not exist."""
-        if not self.exists():
-            self._commit(self.spark.createDataFrame([], self.schema), "create", whole=True)
-
-    # ---------------------------------------------------------------- write
-    def _commit(self, rows: DataFrame, tag: str | None, whole: bool) -> int:
-        log = self._log()
-        version = 1 if log is None else log.agg(F.max("version")).first()[0] + 1
-        path = f"{self.root}/v{version:010d}-{uuid.uuid4().hex[:8]}"
-        (rows.select(*self.schema.fieldNames(), F.lit(version).cast("long").alias("_version"))
-         .sortWithinPartitions(self.key).write.parquet(path))
-        if not whole:
-            self._check_batch(self.spark.read.schema(self.schema).parquet(path))
-        entry = self.spark.createDataFrame(
-            [(version, path, tag, whole, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
-        return version
-
-    def _check_batch(self, batch: DataFrame) -> None:
-        """One aggregation answers both checks: is the batch empty, are keys bad."""
-        per_key = batch.groupBy(self.key).agg(F.count(F.lit(1)).alias("n"))
-        stats = per_key.agg(
-            F.count(F.lit(1)).alias("keys"),
-            F.count_if(F.col(self.key).isNull() | (F.col("n") > 1)).alias("bad")).first()
-        if stats.keys == 0:
-            raise EmptyBatchError(f"empty batch for {self.root}; nothing was changed")
-        if stats.bad:
-            raise BadKeyError(f"batch for {self.root} has NULL or repeated {self.key} values")
-
-    def replace(self, rows: DataFrame, tag: str | None = None) -> int | None:
-        """Commit ``rows`` as the whole new content (e.g. a recomputed report).
-
-        Returns the committed version, or ``None`` if ``tag`` was already
-        committed.
-        """
-        if tag is not None and self.has_tag(tag):
-            return None
-        return self._commit(rows, tag, whole=True)
-
-    def upsert(self, batch: DataFrame, tag: str | None = None) -> int | None:
-        """Replace rows whose key is in ``batch`` and keep all other rows.
-
-        Returns the committed version, or ``None`` if ``tag`` was already
-        committed.
-        """
-        if tag is not None and self.has_tag(tag):
-            return None
-        return self._commit(batch, tag, whole=False)
+            if not missing_path(error):
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def newest(self) -> DataFrame:
+        """The rows of the last batch, for tables whose batches are whole reports."""
+        last = self.rows().agg(F.max("batch")).first()[0]
+        return self.rows().where(F.col("batch") == F.lit(last)).select(*self.schema.fieldNames())
+
+    def current(self, key: str, order: list[Column]) -> DataFrame:
+        """The row of each key with the greatest ``order``."""
+        return latest_by_key(self.rows(), key, order).select(*self.schema.fieldNames())
 
 
 def latest_by_key(rows: DataFrame, key: str, order: list[Column]) -> DataFrame:

@@ -5,12 +5,12 @@ a checkpoint folder, and lands results with exactly-once semantics:
 
 * aggregate reports keep their groups in the state store (no watermark, so
   late rows for old dates or months still count) and, after every
-  micro-batch, commit the full recomputed report to a
-  :class:`~quarry.sources.tables.KeyedTable` tagged with the batch id, so a
-  replayed batch after a restart changes nothing;
+  micro-batch, write the full recomputed report as that batch of a
+  :class:`~quarry.sources.tables.BatchTable`, so a replayed batch after a
+  restart only writes the same again;
 * row outputs (predictions, de-duplicated rows, rejected records) go to the
   Parquet file sink, whose commit log makes appends exactly-once;
-* upserts run per micro-batch through the same tagged commit.
+* upserts write each micro-batch's rows the same way; readers take the latest row of each key.
 
 ``run_until_caught_up`` processes everything available now and stops,
 which is how a scheduled incremental job runs; the same queries also run
@@ -19,7 +19,7 @@ continuously with another trigger.
 
 from __future__ import annotations
 
-from contextlib import suppress
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,7 @@ from quarry.plans import taxi as tx
 from quarry.plans.flights import scorecard_aggregates
 from quarry.plans.sessions import score_sessions
 from quarry.session import scratch_path, table_path
-from quarry.sources.tables import EmptyBatchError, KeyedTable
+from quarry.sources.tables import BatchTable
 
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -66,30 +66,24 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def batch_tag(checkpoint: str, batch_id: int) -> str:
-    """Commit tag of one micro-batch of one stream (batch ids restart per checkpoint)."""
-    return f"{checkpoint}#{batch_id}"
-
-
-def _snapshot_writer(table: KeyedTable, finish, checkpoint: str):
-    """foreachBatch function: commit ``finish(batch)`` as the table's whole content."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.replace(finish(batch), tag=batch_tag(checkpoint, batch_id))
-    return write
-
-
-def _complete_report(aggregated: DataFrame, table: KeyedTable, finish, checkpoint: str
+def _complete_report(aggregated: DataFrame, table: BatchTable, finish, checkpoint: str
                      ) -> StreamingQuery:
+    """Write ``finish(all groups)`` as a whole report after every micro-batch."""
     return (aggregated.writeStream.outputMode("complete")
-            .foreachBatch(_snapshot_writer(table, finish, checkpoint))
+            .foreachBatch(lambda groups, number: table.write(finish(groups), number))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
+def report_table(spark: SparkSession, path: str, schema) -> BatchTable:
+    """A table whose batches are the reports of one stream, numbered by micro-batch."""
+    return BatchTable(spark, path, schema, "bigint")
+
+
 # ------------------------------------------------------------ scorecard
 
 def scorecard_stream(spark: SparkSession, flights_path: str, airlines: DataFrame,
-                     table: KeyedTable, checkpoint: str) -> StreamingQuery:
+                     table: BatchTable, checkpoint: str) -> StreamingQuery:
     """Keep the carrier scorecard current as flight rows arrive."""
     legs = stream_table(spark, flights_path)
     al = airlines.select(F.col("IATA_CODE").alias("_al_code"),
@@ -103,25 +97,20 @@ def streaming_airline_scorecard(spark: SparkSession, data_dir: str,
                                 work_dir: str | None = None) -> DataFrame:
     """Scorecard kept up to date from the flights stream; returns the current report."""
     work_dir = work_dir or scratch_path(spark, "streaming_airline_scorecard")
-    table = KeyedTable(spark, f"{work_dir}/scorecard", "AIRLINE_NAME",
-                       _schema_of(spark, "AIRLINE_NAME string, correct_count bigint, "
-                                  "diverted_count bigint, cancelled_count bigint, "
-                                  "avg_distance double, avg_air_time double, "
-                                  "airline_issue_count bigint, weather_issue_count bigint, "
-                                  "nas_issue_count bigint, security_issue_count bigint"))
+    table = report_table(spark, f"{work_dir}/scorecard", "AIRLINE_NAME string, correct_count bigint, "
+                         "diverted_count bigint, cancelled_count bigint, "
+                         "avg_distance double, avg_air_time double, "
+                         "airline_issue_count bigint, weather_issue_count bigint, "
+                         "nas_issue_count bigint, security_issue_count bigint")
     airlines = spark.read.parquet(table_path(data_dir, "airlines"))
     run_until_caught_up(scorecard_stream(spark, table_path(data_dir, "flights"), airlines, table,
                                          f"{work_dir}/scorecard_ckpt"))
-    return table.read()
-
-
-def _schema_of(spark: SparkSession, ddl: str):
-    return spark.createDataFrame([], ddl).schema
+    return table.newest()
 
 
 # ---------------------------------------------------------- top aircraft
 
-def top_aircraft_stream(spark: SparkSession, flights_path: str, table: KeyedTable,
+def top_aircraft_stream(spark: SparkSession, flights_path: str, table: BatchTable,
                         checkpoint: str, k: int = 10) -> StreamingQuery:
     """Maintain the k busiest tail numbers as flight rows arrive."""
     counts = (stream_table(spark, flights_path).where(F.col("TAIL_NUMBER").isNotNull())
@@ -135,16 +124,15 @@ def streaming_top_aircraft(spark: SparkSession, data_dir: str,
                            work_dir: str | None = None) -> DataFrame:
     """Ten busiest aircraft maintained from the flights stream; returns the current list."""
     work_dir = work_dir or scratch_path(spark, "streaming_top_aircraft")
-    table = KeyedTable(spark, f"{work_dir}/top_aircraft", "TAIL_NUMBER",
-                       _schema_of(spark, "TAIL_NUMBER string, count bigint"))
+    table = report_table(spark, f"{work_dir}/top_aircraft", "TAIL_NUMBER string, count bigint")
     run_until_caught_up(top_aircraft_stream(spark, table_path(data_dir, "flights"), table,
                                             f"{work_dir}/top_aircraft_ckpt"))
-    return table.read()
+    return table.newest()
 
 
 # ----------------------------------------------------------- monthly tips
 
-def monthly_tips_streams(spark: SparkSession, taxi_path: str, table: KeyedTable,
+def monthly_tips_streams(spark: SparkSession, taxi_path: str, table: BatchTable,
                          quarantine_path: str, checkpoint: str) -> list[StreamingQuery]:
     """Two queries over one raw stream: quarantine rejects, and the 2020 report.
 
@@ -166,29 +154,28 @@ def streaming_monthly_tips(spark: SparkSession, data_dir: str,
                            work_dir: str | None = None) -> DataFrame:
     """2020 monthly tip report maintained from raw taxi records; rejects are quarantined."""
     work_dir = work_dir or scratch_path(spark, "streaming_monthly_tips")
-    table = KeyedTable(spark, f"{work_dir}/monthly_tips", "Month",
-                       _schema_of(spark, "Month string, Payment_type string, "
-                                  "Tips_average_amount string"))
+    table = report_table(spark, f"{work_dir}/monthly_tips", "Month string, Payment_type string, "
+                         "Tips_average_amount string")
     for q in monthly_tips_streams(spark, table_path(data_dir, "taxi_rides"), table,
                                   f"{work_dir}/taxi_rejects", f"{work_dir}/tips_ckpt"):
         run_until_caught_up(q)
-    return table.read()
+    return table.newest()
 
 
 # ------------------------------------------------------- location upsert
 
-def location_upsert_stream(spark: SparkSession, pages_path: str, table: KeyedTable,
+def location_upsert_stream(spark: SparkSession, pages_path: str, table: BatchTable,
                            checkpoint: str) -> StreamingQuery:
-    """Upsert each micro-batch's usable location versions; newer fetches win.
+    """Store each micro-batch's usable location versions; newer fetches win on reading.
 
-    A stored row is replaced only by a version from a later fetch (then a
-    larger fetch id), so arrival order does not matter; each batch commits
-    atomically under its batch id, so a replayed batch changes nothing.
+    So arrival order does not matter. A batch is named for its stream and
+    number, so a replayed one replaces itself; one of failed fetches only
+    changes nothing.
     """
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = lo.to_tracked_rows(lo.current_locations(batch))
-        with suppress(EmptyBatchError):  # a batch of failed fetches only
-            table.upsert(rows, tag=batch_tag(checkpoint, batch_id))
+    stream = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:12]
+
+    def upsert(batch: DataFrame, number: int) -> None:
+        table.write(lo.to_tracked_rows(lo.current_locations(batch)), f"{stream}-{number}")
 
     return (stream_table(spark, pages_path).writeStream.foreachBatch(upsert)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -198,11 +185,10 @@ def streaming_location_upsert(spark: SparkSession, data_dir: str,
                               work_dir: str | None = None) -> DataFrame:
     """Locations upserted per micro-batch from page fetches; returns the table."""
     work_dir = work_dir or scratch_path(spark, "streaming_location_upsert")
-    table = lo.location_table(spark, f"{work_dir}/locations")
-    table.ensure()
+    table = lo.location_table(spark, f"{work_dir}/locations", "string")
     run_until_caught_up(location_upsert_stream(spark, table_path(data_dir, "location_pages"),
                                                table, f"{work_dir}/locations_ckpt"))
-    return table.read().select(*lo.TARGET_SCHEMA.fieldNames())
+    return lo.current_rows(table)
 
 
 # ------------------------------------------------------------- de-dup
@@ -236,7 +222,7 @@ def streaming_flights_dedup(spark: SparkSession, data_dir: str,
 # -------------------------------------------------------- bot scoring
 
 def bot_scoring_streams(spark: SparkSession, sessions_path: str, model: PipelineModel,
-                        sink_path: str, counts: KeyedTable, checkpoint: str
+                        sink_path: str, counts: BatchTable, checkpoint: str
                         ) -> list[StreamingQuery]:
     """Append predictions exactly once and keep a running flagged count.
 
@@ -249,10 +235,7 @@ def bot_scoring_streams(spark: SparkSession, sessions_path: str, model: Pipeline
                    .trigger(availableNow=True).start())
     flagged = scored.agg(F.count_if(F.col("prediction") == 1.0).alias("flagged"),
                          F.count(F.lit(1)).alias("scored"))
-    running = (flagged.withColumn("key", F.lit("all")).writeStream.outputMode("complete")
-               .foreachBatch(_snapshot_writer(counts, lambda b: b, f"{checkpoint}/counts"))
-               .option("checkpointLocation", f"{checkpoint}/counts")
-               .trigger(availableNow=True).start())
+    running = _complete_report(flagged, counts, lambda groups: groups, f"{checkpoint}/counts")
     return [predictions, running]
 
 
@@ -261,8 +244,7 @@ def streaming_bot_scoring(spark: SparkSession, data_dir: str, model_path: str,
     """Predictions landed once per session row from the sessions stream, with a flagged count."""
     work_dir = work_dir or scratch_path(spark, "streaming_bot_scoring")
     model = PipelineModel.load(model_path)
-    counts = KeyedTable(spark, f"{work_dir}/flagged", "key",
-                        _schema_of(spark, "flagged bigint, scored bigint, key string"))
+    counts = report_table(spark, f"{work_dir}/flagged", "flagged bigint, scored bigint")
     sink = f"{work_dir}/predictions"
     for q in bot_scoring_streams(spark, table_path(data_dir, "sessions"), model, sink, counts,
                                  f"{work_dir}/bot_ckpt"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same
 from quarry.plans import locations as lo
-from quarry.sources.tables import BadKeyError, EmptyBatchError, KeyedTable
+from quarry.sources.tables import BatchTable, EmptyBatchError
 
 ORACLE_CASES = [
     (lo.failed_pages, lo.FAILED_PAGES_SQL),
@@ -17,6 +18,7 @@ ORACLE_CASES = [
     (lo.top_locations, lo.TOP_LOCATIONS_SQL),
     (lo.location_daily_upsert, lo.LOCATION_DAILY_UPSERT_SQL),
     (lo.locations_by_dimension, lo.LOCATIONS_BY_DIMENSION_SQL),
+    (lo.location_versions, lo.LOCATION_VERSIONS_SQL),
 ]
 
 
@@ -27,94 +29,63 @@ def test_matches_reference_sql(spark, request, which, query, sql):
     assert_same(query(spark, data_dir), sql, data_dir)
 
 
-def _target_rows(spark, rows):
-    return spark.createDataFrame(rows, lo.TARGET_SCHEMA)
+def _rows(spark, rows):
+    return spark.createDataFrame(rows, "id long, name string")
 
 
-def test_upsert_replaces_keys_keeps_others_and_is_idempotent(spark, tmp_out):
-    table = KeyedTable(spark, os.path.join(tmp_out, "t"), "id", lo.TARGET_SCHEMA)
-    table.ensure()
-    table.upsert(_target_rows(spark, [("1", "a", "t", "d", 1), ("2", "b", "t", "d", 2)]))
-    batch = _target_rows(spark, [("2", "B", "t", "d", 20), ("3", "c", None, "d", 3)])
-    table.upsert(batch)
-    first = sorted(tuple(r) for r in table.read().collect())
-    table.upsert(batch)
-    assert sorted(tuple(r) for r in table.read().collect()) == first
-    assert first == [("1", "a", "t", "d", 1), ("2", "B", "t", "d", 20), ("3", "c", None, "d", 3)]
-
-
-def test_empty_or_bad_batches_change_nothing(spark, tmp_out):
-    table = KeyedTable(spark, os.path.join(tmp_out, "t"), "id", lo.TARGET_SCHEMA)
-    table.upsert(_target_rows(spark, [("1", "a", "t", "d", 1)]))
-    before = table.read().collect()
-    with pytest.raises(EmptyBatchError):
-        table.upsert(_target_rows(spark, []))
-    with pytest.raises(BadKeyError):
-        table.upsert(_target_rows(spark, [("2", "x", "t", "d", 1), ("2", "y", "t", "d", 1)]))
-    assert table.read().collect() == before
-
-
-def test_tagged_commit_is_applied_once(spark, tmp_out):
-    table = KeyedTable(spark, os.path.join(tmp_out, "t"), "id", lo.TARGET_SCHEMA)
-    assert table.upsert(_target_rows(spark, [("1", "a", "t", "d", 1)]), tag="batch-0") is not None
-    assert table.upsert(_target_rows(spark, [("1", "z", "t", "d", 9)]), tag="batch-0") is None
-    assert [tuple(r) for r in table.read().collect()] == [("1", "a", "t", "d", 1)]
-
-
-def test_a_commit_writes_only_its_own_rows(spark, tmp_out):
-    root = os.path.join(tmp_out, "t")
-    table = KeyedTable(spark, root, "id", lo.TARGET_SCHEMA)
-    table.upsert(_target_rows(spark, [(str(i), "a", "t", "d", 1) for i in range(50)]))
-    table.upsert(_target_rows(spark, [("7", "new", "t", "d", 1)]))
-    assert spark.read.parquet(f"{root}/v0000000002-*").count() == 1
-    assert table.read().count() == 50 and table.read().where("id = '7'").first().name == "new"
-    table.replace(table.read())
-    assert table.read().count() == 50 and table.read().where("id = '7'").first().name == "new"
-
-
-def test_unlogged_version_is_invisible(spark, tmp_out):
-    root = os.path.join(tmp_out, "t")
-    table = KeyedTable(spark, root, "id", lo.TARGET_SCHEMA)
-    table.upsert(_target_rows(spark, [("1", "a", "t", "d", 1)]))
-    # A stopped commit: the next version folder exists but was never logged.
-    _target_rows(spark, [("1", "junk", "t", "d", 0)]).write.parquet(f"{root}/v0000000003")
-    assert [r.name for r in table.read().collect()] == ["a"]
-    table.upsert(_target_rows(spark, [("2", "b", "t", "d", 2)]))
-    assert sorted(r.name for r in table.read().collect()) == ["a", "b"]
+def test_a_batch_written_again_replaces_itself_only(spark, tmp_out):
+    table = BatchTable(spark, f"{tmp_out}/t", "id long, name string", "bigint")
+    read = lambda: sorted(tuple(r) for r in table.current("id", [F.col("batch")]).collect())
+    assert read() == [] and table.newest().count() == 0
+    table.write(_rows(spark, [(1, "a"), (2, "b")]), 9)
+    table.write(_rows(spark, [(2, "B"), (3, "c")]), 10)
+    for _ in range(2):
+        assert read() == [(1, "a"), (2, "B"), (3, "c")] and table.newest().count() == 2
+        table.write(_rows(spark, [(2, "B"), (3, "c")]), 10)
+    table.write(_rows(spark, []), 11)
+    assert table.newest().count() == 2
+    table.write(_rows(spark, [(1, "new")]), 9)
+    assert read() == [(1, "new"), (2, "B"), (3, "c")]
 
 
 def test_top_locations_job_upserts_into_existing_table(spark, mid_dir, tmp_out):
     root = os.path.join(tmp_out, "locations")
-    table = KeyedTable(spark, root, "id", lo.TARGET_SCHEMA)
-    table.upsert(_target_rows(spark, [("999999", "kept", "t", "d", 1)]))
+    kept = spark.createDataFrame([("999999", "kept", "t", "d", 1, None, 1)], lo.TRACKED_SCHEMA)
+    lo.location_table(spark, root, "string").write(kept, "earlier")
     pages = f"{mid_dir}/location_pages.parquet"
-    after = lo.top_locations_job(spark, pages, root, os.path.join(tmp_out, "failed"))
-    again = lo.top_locations_job(spark, pages, root, os.path.join(tmp_out, "failed"))
-    assert after.count() == 4 and sorted(after.collect()) == sorted(again.collect())
+    after = sorted(lo.top_locations_job(spark, pages, root, os.path.join(tmp_out, "failed")).collect())
+    again = sorted(lo.top_locations_job(spark, pages, root, os.path.join(tmp_out, "failed")).collect())
+    assert len(after) == 4 and after == again
     assert spark.read.parquet(os.path.join(tmp_out, "failed")).count() == \
         lo.failed_pages(spark, mid_dir).count()
+    spark.read.parquet(pages).where("status <> 200").write.parquet(f"{tmp_out}/bad")
+    with pytest.raises(EmptyBatchError):
+        lo.top_locations_job(spark, f"{tmp_out}/bad", root, os.path.join(tmp_out, "failed"))
 
 
 def test_daily_rerun_of_any_day_leaves_table_unchanged(spark, mid_dir, tmp_out):
-    pages = spark.read.parquet(f"{mid_dir}/location_pages.parquet")
-    root = os.path.join(tmp_out, "daily")
-    final = lo.replay_daily_upserts(spark, pages, root)
-    before = sorted(tuple(r) for r in final.collect())
-    table = lo.location_table(spark, root)
-    usable = lo.classify_fetches(pages).where(F.col("reason").isNull()).drop("doc", "reason")
-    days = lo.fetch_days(usable)
-    for day in (days[0], days[-1]):
-        lo.upsert_day(table, usable, day)
-    after = table.read().select(*lo.TARGET_SCHEMA.fieldNames())
-    assert sorted(tuple(r) for r in after.collect()) == before
-
-
-def test_day_without_usable_rows_fails(spark, mid_dir, tmp_out):
     pages = spark.read.parquet(f"{mid_dir}/location_pages.parquet")
     table = lo.location_table(spark, os.path.join(tmp_out, "daily"))
-    import datetime as dt
+    lo.replay_daily_upserts(pages, table)
+    before = sorted(lo.current_rows(table).collect())
+    days = [r[0] for r in table.rows().select("batch").distinct().orderBy("batch").collect()]
+    for day in (days[0], days[-1]):
+        lo.upsert_day(table, pages, day)
+    assert sorted(lo.current_rows(table).collect()) == before
+
+
+def test_days_without_usable_rows_fail_and_the_replay_goes_on(spark, tmp_out):
+    one = '{"results": [{"id": 1, "name": "%s", "residents": ["u"]}]}'
+    # Made-up fetches: a good day, an empty list, an error, and a good day again.
+    bodies = [(1, 200, one % "a"), (2, 200, '{"results": []}'), (3, 500, one % "x"), (4, 200, one % "b")]
+    pages = spark.createDataFrame([(i, 1, s, b) for i, s, b in bodies], "fetch_id long, page int, status int, body string").selectExpr(
+        "*", "timestamp_ntz'2022-03-01 05:00:00' + make_dt_interval(int(fetch_id)) AS fetched_at")
+    table = lo.location_table(spark, f"{tmp_out}/daily")
+    failed = lo.replay_daily_upserts(pages, table)
+    assert [(str(r.day), r.fetches) for r in failed.orderBy("day").collect()] == [("2022-03-03", 1), ("2022-03-04", 1)]
+    assert [(r.id, r.name, r.resident_cnt) for r in lo.current_rows(table).collect()] == [("1", "b", 1)]
     with pytest.raises(EmptyBatchError):
-        lo.upsert_day(table, pages, dt.date(1999, 1, 1))
+        lo.upsert_day(table, pages, dt.date(2022, 3, 3))
 
 
 def test_api_source_fetches_pages_in_parallel(spark, mid_dir, tmp_out):
@@ -169,4 +140,15 @@ def test_only_whole_valid_pages_are_used(spark):
         "*", "timestamp_ntz'2022-03-01 00:00:00' AS fetched_at")
     found = {r.fetch_id: r.reason for r in lo.unusable_fetches(pages).collect()}
     assert found == {i: "unparsable" for i in range(1, 7)} | {9: "http_status"}
-    assert [(r.id, r.resident_cnt) for r in lo.location_versions(pages).collect()] == [(1, 0)]
+    assert [(r.id, r.resident_cnt) for r in lo.fetched_locations(pages).collect()] == [(1, 0)]
+
+
+def test_a_return_to_an_old_state_is_a_new_version(spark):
+    page = lambda name, n: '{"results": [{"id": 1, "name": %s, "residents": [%s]}]}' % (name, ", ".join(['"u"'] * n))
+    # Made-up fetches by day: a change and back, no change, a null name, two at one time.
+    days = [(1, 1, '"a"', 1), (2, 2, '"b"', 1), (3, 3, '"a"', 1), (4, 4, '"a"', 1), (5, 5, "null", 1), (6, 6, "null", 1),
+            (8, 7, '"z"', 2), (7, 7, '"y"', 2)]
+    pages = spark.createDataFrame([(i, d, page(n, r)) for i, d, n, r in days], "fetch_id long, day int, body string").selectExpr(
+        "fetch_id", "1 AS page", "200 AS status", "body", "timestamp_ntz'2022-03-01 00:00:00' + make_dt_interval(day) AS fetched_at")
+    got = [(r.name, r.valid_from.day - 1, r.valid_to and r.valid_to.day - 1) for r in lo.change_history(pages).orderBy("valid_from").collect()]
+    assert got == [("a", 1, 2), ("b", 2, 3), ("a", 3, 5), (None, 5, 7), ("z", 7, None)]

@@ -156,3 +156,7 @@ def test_graph_operators_follow_a_long_chain_to_its_end(spark):
     chain = spark.createDataFrame([*zip(codes[:9], codes[1:9])], "src string, dst string")
     hops = {r.code: r.hops for r in bfs_hops(chain, codes[0]).collect()}
     assert hops == {c: i for i, c in enumerate(codes[:9])}
+
+
+def test_no_flights_reach_no_airport(spark, mid_dir):
+    assert rn.hops_from_busiest(spark.read.parquet(f"{mid_dir}/flights.parquet").limit(0)).count() == 0

@@ -11,7 +11,6 @@ from oracle import spark_rows
 from quarry.plans import flights as fl
 from quarry.plans import locations as lo
 from quarry.plans import taxi as tx
-from quarry.sources.tables import KeyedTable
 from quarry.streaming import reports as sr
 
 
@@ -54,8 +53,7 @@ def test_restart_counts_every_row_once(spark, mid_dir, tmp_out):
             if name.endswith(".parquet"):
                 os.link(os.path.join(staged[i], name), os.path.join(incoming, f"f{i}-{name}"))
 
-    table = KeyedTable(spark, os.path.join(tmp_out, "top"), "TAIL_NUMBER",
-                       spark.createDataFrame([], "TAIL_NUMBER string, count bigint").schema)
+    table = sr.report_table(spark, os.path.join(tmp_out, "top"), "TAIL_NUMBER string, count bigint")
     ckpt = os.path.join(tmp_out, "ckpt")
     land(0)
     land(1)
@@ -64,7 +62,7 @@ def test_restart_counts_every_row_once(spark, mid_dir, tmp_out):
     # A new run with the same checkpoint resumes after the files already counted.
     sr.run_until_caught_up(sr.top_aircraft_stream(spark, incoming, table, ckpt))
     sr.run_until_caught_up(sr.top_aircraft_stream(spark, incoming, table, ckpt))
-    assert spark_rows(table.read()) == spark_rows(fl.top_aircraft(spark, mid_dir))
+    assert spark_rows(table.newest()) == spark_rows(fl.top_aircraft(spark, mid_dir))
 
 
 def test_location_stream_in_any_order(spark, mid_dir, tmp_out):
@@ -74,12 +72,11 @@ def test_location_stream_in_any_order(spark, mid_dir, tmp_out):
     newest_first = pages.orderBy(pages.fetched_at.desc())
     newest_first.limit(20).coalesce(1).write.parquet(os.path.join(folder, "a"))
     newest_first.subtract(newest_first.limit(20)).coalesce(1).write.parquet(os.path.join(folder, "b"))
-    table = lo.location_table(spark, os.path.join(tmp_out, "loc"))
-    table.ensure()
+    table = lo.location_table(spark, os.path.join(tmp_out, "loc"), "string")
     for sub in ("a", "b"):
         sr.run_until_caught_up(sr.location_upsert_stream(
             spark, os.path.join(folder, sub), table, os.path.join(tmp_out, f"ckpt-{sub}")))
-    got = table.read().select(*lo.TARGET_SCHEMA.fieldNames())
+    got = lo.current_rows(table)
     assert spark_rows(got) == spark_rows(lo.location_daily_upsert(spark, mid_dir))
 
 
@@ -97,8 +94,7 @@ def test_tip_stream_quarantines_exactly_the_rejects(spark, odd_dir, tmp_out):
 def test_scorecard_counts_late_months_across_restarts(spark, mid_dir, tmp_out):
     flights = spark.read.parquet(f"{mid_dir}/flights.parquet")
     incoming = os.path.join(tmp_out, "incoming")
-    table = KeyedTable(spark, os.path.join(tmp_out, "scorecard"), "AIRLINE_NAME",
-                       fl.airline_scorecard(spark, mid_dir).schema)
+    table = sr.report_table(spark, os.path.join(tmp_out, "scorecard"), fl.airline_scorecard(spark, mid_dir).schema)
     airlines = spark.read.parquet(f"{mid_dir}/airlines.parquet")
     ckpt = os.path.join(tmp_out, "ckpt")
     # Later months arrive first; each arrival is followed by a restart of the stream.
@@ -106,4 +102,4 @@ def test_scorecard_counts_late_months_across_restarts(spark, mid_dir, tmp_out):
         part = flights.where(F.col("MONTH").between(*month_range))
         part.coalesce(1).write.mode("append").parquet(incoming)
         sr.run_until_caught_up(sr.scorecard_stream(spark, incoming, airlines, table, ckpt))
-    assert spark_rows(table.read()) == spark_rows(fl.airline_scorecard(spark, mid_dir))
+    assert spark_rows(table.newest()) == spark_rows(fl.airline_scorecard(spark, mid_dir))

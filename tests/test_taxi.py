@@ -141,3 +141,6 @@ def test_exact_tips_are_rounded_once_and_big_codes_are_integers(spark):
                                 "tpep_pickup_datetime string, payment_type string, tip_amount string")
     assert [r.Tips_average_amount for r in tx.mean_tips_2020(raw).collect()] == ["1.01"]
     assert {r.reason: r.records for r in tx.reject_counts(raw).collect()} == {"bad_pickup": 1}
+    wide = raw.select("*", *[F.lit("1").alias(c) for c in tx.TAXI_COLUMNS if c not in raw.columns])
+    shares = {r.instance: r.value for r in tx.raw_profile(wide).collect()}
+    assert shares["payment unparsable"] == 0 and shares["pickup unparsable"] == 0.2
