@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.ml.registry import ModelRegistry
 from quarry.plans import drivers, sessions
 from quarry.session import scratch_path, table_path
-from quarry.streaming import reports
+from quarry.streaming import drift, reports
 
 _BOT_MODELS: dict[tuple[str, str], str] = {}
 _REGISTRIES: dict[tuple[str, str], str] = {}
@@ -44,6 +44,11 @@ def streaming_bot_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.streaming_bot_scoring(spark, data_dir, bot_model_path(spark, data_dir))
 
 
+def bot_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of the saved bot model's scores per platform and day."""
+    return drift.bot_score_drift(spark, data_dir, bot_model_path(spark, data_dir))
+
+
 def production_registry(spark: SparkSession, data_dir: str) -> str:
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _REGISTRIES:
