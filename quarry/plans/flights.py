@@ -11,8 +11,7 @@ Each report has three layers:
 Codes are matched exactly as stored (case and padding matter) and repeated
 fact rows count each time. Aggregations use Spark's partial aggregation, so
 the hub airport (a large share of all legs) is pre-reduced on every input
-partition before the shuffle; dimension joins broadcast the dimensions only
-after their size is checked.
+partition before the shuffle; Spark broadcasts the dimensions while they are small.
 """
 
 from __future__ import annotations
