@@ -85,3 +85,49 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     labels = component_labels(edges, a, b)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(F.col("node").alias("code"), "component", "size")
+
+
+def link_importance(links: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
+                    tolerance: float = 1e-12, steps: int = 8) -> DataFrame:
+    """How much weight each node gets from its links: ``code`` and ``importance``, which add up to 1.
+
+    Every row is a link, so repeated rows weigh more. A node passes ``damping``
+    of its importance on along its links and the rest to all nodes alike; a node
+    without outgoing links passes everything to all alike. Links with a null end
+    are ignored.
+
+    The even part travels through one extra node, whose name is null. That makes
+    each step a plain join and aggregation, without a total that all rows need.
+    Results are stored after every ``steps`` steps, until they change by less
+    than ``tolerance`` in sum.
+    """
+    spark = links.sparkSession
+    pairs = stored(links.select(F.col(src).alias("s"), F.col(dst).alias("d")).where("s IS NOT NULL AND d IS NOT NULL")
+                   .groupBy("s", "d").agg(F.count(F.lit(1)).alias("n")), "links")
+    leaving = pairs.groupBy("s").agg(F.sum("n").alias("total"))
+    nodes = pairs.select(F.explode(F.array("s", "d")).alias("code")).distinct().join(
+        leaving.withColumnRenamed("s", "code"), "code", "left")
+    count = nodes.count()
+    if not count:
+        return spark.createDataFrame([], "code string, importance double")
+    nobody = F.lit(None).cast(pairs.schema["s"].dataType)
+    shares = stored(
+        pairs.join(leaving, "s").select("s", "d", (damping * F.col("n") / F.col("total")).alias("share"))
+        .unionByName(nodes.select(F.col("code").alias("s"), nobody.alias("d"),
+                                  F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping).alias("share")))
+        .unionByName(nodes.select(nobody.alias("s"), F.col("code").alias("d"), F.lit(1.0 / count).alias("share"))), "shares")
+    state = stored(nodes.select("code", F.lit(1.0 / count).alias("value")), "importance")
+    while True:
+        following = state
+        for _ in range(steps):
+            following = (following.join(shares, F.expr("code <=> s")).groupBy(F.col("d").alias("code"))
+                         .agg(F.sum(F.col("value") * F.col("share")).alias("value")))
+        following = stored(following, "importance")
+        before = state.select(F.col("code").alias("old_code"), F.col("value").alias("old_value"))
+        change, total = following.join(before, F.expr("code <=> old_code"), "left").agg(
+            F.sum(F.abs(F.col("value") - F.coalesce("old_value", F.lit(0.0)))),
+            F.sum(F.when(F.col("code").isNotNull(), F.col("value")))).first()
+        discard(state)
+        state = following
+        if change < tolerance:
+            return state.where("code IS NOT NULL").select("code", (F.col("value") / total).alias("importance"))

@@ -1,4 +1,4 @@
-"""The route network: reachability in hops and connected groups of airports.
+"""The route network: reachability in hops, connected groups and importance of airports.
 
 Every flight row is an edge from ORIGIN_AIRPORT to DESTINATION_AIRPORT
 (codes exact, cancelled legs included). Only the distinct edges enter the
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.graph import bfs_hops, connected_components
+from quarry.operators.graph import bfs_hops, connected_components, link_importance
 from quarry.operators.relational import top_k
 from quarry.sources.files import read_table
 
@@ -68,3 +68,8 @@ reach(code, r) AS (
 comp AS (SELECT code, min(r) AS component FROM reach GROUP BY code)
 SELECT code, component, count(*) OVER (PARTITION BY component) AS size FROM comp
 """
+
+
+def airport_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank airports by the traffic that reaches them from important airports."""
+    return link_importance(read_table(spark, data_dir, "flights"), "ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
