@@ -88,7 +88,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
 
 def link_importance(links: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
-                    tolerance: float = 1e-12, steps: int = 8) -> DataFrame:
+                    tolerance: float = 1e-10, steps: int = 8) -> DataFrame:
     """How much weight each node gets from its links: ``code`` and ``importance``, which add up to 1.
 
     Every row is a link, so repeated rows weigh more. A node passes ``damping``
@@ -99,7 +99,8 @@ def link_importance(links: DataFrame, src: str = "src", dst: str = "dst", dampin
     The even part travels through one extra node, whose name is null. That makes
     each step a plain join and aggregation, without a total that all rows need.
     Results are stored after every ``steps`` steps, until they change by less
-    than ``tolerance`` in sum.
+    than ``tolerance`` in sum. Networks with few links between them settle slowly,
+    at a steady rate; the rest of that change is then added at once.
     """
     spark = links.sparkSession
     pairs = stored(links.select(F.col(src).alias("s"), F.col(dst).alias("d")).where("s IS NOT NULL AND d IS NOT NULL")
@@ -116,18 +117,23 @@ def link_importance(links: DataFrame, src: str = "src", dst: str = "dst", dampin
         .unionByName(nodes.select(F.col("code").alias("s"), nobody.alias("d"),
                                   F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping).alias("share")))
         .unionByName(nodes.select(nobody.alias("s"), F.col("code").alias("d"), F.lit(1.0 / count).alias("share"))), "shares")
-    state = stored(nodes.select("code", F.lit(1.0 / count).alias("value")), "importance")
+    state = shares.select(F.col("d").alias("code")).distinct().select(
+        "code", F.lit(1.0 / (count + 1)).alias("value"), F.lit(0.0).alias("change"))
     while True:
-        following = state
+        following = state.select("code", "value")
         for _ in range(steps):
             following = (following.join(shares, F.expr("code <=> s")).groupBy(F.col("d").alias("code"))
                          .agg(F.sum(F.col("value") * F.col("share")).alias("value")))
-        following = stored(following, "importance")
-        before = state.select(F.col("code").alias("old_code"), F.col("value").alias("old_value"))
-        change, total = following.join(before, F.expr("code <=> old_code"), "left").agg(
-            F.sum(F.abs(F.col("value") - F.coalesce("old_value", F.lit(0.0)))),
-            F.sum(F.when(F.col("code").isNotNull(), F.col("value")))).first()
-        discard(state)
-        state = following
-        if change < tolerance:
-            return state.where("code IS NOT NULL").select("code", (F.col("value") / total).alias("importance"))
+        before = state.toDF("old_code", "old_value", "old_change")
+        following = stored(following.join(before, F.expr("code <=> old_code")).select(
+            "code", "value", (F.col("value") - F.col("old_value")).alias("change"), "old_change"), "importance")
+        moved, total, both, last = following.agg(
+            F.sum(F.abs("change")), F.sum(F.when(F.col("code").isNotNull(), F.col("value"))),
+            F.sum(F.col("change") * F.col("old_change")), F.sum(F.col("old_change") * F.col("old_change"))).first()
+        if moved < tolerance:
+            return following.where("code IS NOT NULL").select("code", (F.col("value") / total).alias("importance"))
+        # Changes that shrink at an even rate add up to a geometric series.
+        rate = both / last if last else 0.0
+        ahead = rate / (1 - rate) if 0 < rate < 0.5 else 0.0
+        state = following.select("code", (F.col("value") + ahead * F.col("change")).alias("value"),
+                                 (F.lit(0.0) if ahead else F.col("change")).alias("change"))

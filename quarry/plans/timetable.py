@@ -49,9 +49,7 @@ def first_arrivals(flights: DataFrame, source: str | None) -> DataFrame:
         onward = (legs.join(reached, ["date", "origin"]).where("leaves >= ready")
                   .select("date", "airport", F.struct(F.col("lands").alias("arrival"), F.lit(number).alias("round")).alias("best")))
         # Of equal arrivals the one of the earlier round is smaller, so only gains go on.
-        following = stored(state.unionByName(onward).groupBy("date", "airport").agg(F.min("best").alias("best")), "arrivals")
-        discard(state)
-        state = following
+        state = stored(state.unionByName(onward).groupBy("date", "airport").agg(F.min("best").alias("best")), "arrivals")
 
 
 def earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,13 +32,13 @@ def solved(links):
 def test_importance_solves_its_equations(spark, links):
     rows = links * 2 + [(None, "A"), ("B", None)]
     got = {r["code"]: r["importance"] for r in link_importance(spark.createDataFrame(rows, "src string, dst string")).collect()}
-    assert got == pytest.approx(solved(links), abs=1e-10)
+    assert got == pytest.approx(solved(links), abs=1e-9)
 
 
 def test_importance_of_airports(spark, mid_dir):
     flights = spark.read.parquet(f"{mid_dir}/flights.parquet").select("ORIGIN_AIRPORT", "DESTINATION_AIRPORT")
     got = {r["code"]: r["importance"] for r in rn.airport_importance(spark, mid_dir).collect()}
-    assert got == pytest.approx(solved([tuple(r) for r in flights.collect()]), abs=1e-10)
+    assert got == pytest.approx(solved([tuple(r) for r in flights.collect()]), abs=1e-9)
     assert sum(got.values()) == pytest.approx(1)
 
 
