@@ -526,10 +526,9 @@ def flights_ingest_job(spark: SparkSession, flights_path: str, clean_path: str,
     (tagged.where(F.col("reason").isNotNull())
      .write.mode("overwrite").parquet(quarantine_path))
     clean = tagged.where(F.col("reason").isNull()).drop("reason").distinct()
-    # Write from the de-duplication's own partitioning (spread by whole-row
-    # hash); sorting each task's rows by month keeps one open file per task.
-    # Repartitioning by month would put a whole month in one task.
-    (clean.sortWithinPartitions("YEAR", "MONTH")
+    # Gathering months keeps the number of files low; unlike a repartition, a
+    # rebalance lets Spark split large months over several tasks.
+    (clean.hint("rebalance", F.col("YEAR"), F.col("MONTH")).sortWithinPartitions("YEAR", "MONTH")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("YEAR", "MONTH").parquet(clean_path))
 

@@ -220,10 +220,9 @@ def taxi_ingest_job(spark: SparkSession, csv_path: str, table_path: str,
     (parsed.where(F.col("reason").isNotNull()).select(*TAXI_COLUMNS, "reason")
      .write.mode("overwrite").parquet(quarantine_path))
     trips = typed_trips(raw).withColumn("pickup_month", month_bucket("pickup_at"))
-    # No shuffle: each input split writes its rows, sorted by month so a task
-    # keeps one open file at a time (a repartition by month would put a whole
-    # month into one task).
-    (trips.sortWithinPartitions("pickup_month").write.mode("overwrite")
+    # Gathering months keeps the number of files low; unlike a repartition, a
+    # rebalance lets Spark split large months over several tasks.
+    (trips.hint("rebalance", F.col("pickup_month")).sortWithinPartitions("pickup_month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("pickup_month")
      .parquet(table_path))
 
