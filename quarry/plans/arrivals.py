@@ -3,18 +3,19 @@
 The model learns how much a leg gains or loses on its departure delay.
 Airports, aircraft and flight numbers have thousands of codes, too many for one
 feature each; every code becomes the mean gain of its legs instead, drawn
-towards the overall mean where there are few, which is also what codes get that
-training never saw. Encodings and regression are saved as one pipeline.
+towards the overall mean where there are few. Codes that training never saw
+count as missing. Encodings and regression are saved as one pipeline.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.ml.encoding import MeanEncoder
 from quarry.session import scratch_path, table_path
 
 LAST_TRAINING_MONTH = 9
@@ -43,9 +44,7 @@ def fit_arrival_model(flights: DataFrame) -> PipelineModel:
         "half": F.pmod(F.xxhash64(*flights.columns), F.lit(2))})
     codes = Pipeline(stages=[
         SQLTransformer(statement=KNOWN_AT_TAKE_OFF),
-        StringIndexer(inputCols=CODES, outputCols=[c + "_index" for c in CODES], handleInvalid="keep"),
-        TargetEncoder(inputCols=[c + "_index" for c in CODES], outputCols=[c + "_gain" for c in CODES], labelCol="gain",
-                      targetType="continuous", handleInvalid="keep", smoothing=20.0),
+        MeanEncoder(CODES, "gain", "_gain", smoothing=20.0),
         VectorAssembler(inputCols=[*NUMBERS, *[c + "_gain" for c in CODES]], outputCol="features"),
     ]).fit(train.where("half = 0"))
     gain = LinearRegression(labelCol="gain", regParam=0.1).fit(codes.transform(train.where("half = 1")))
