@@ -11,6 +11,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Whole rows held by one task; at some 250 bytes a row this stays well under a gigabyte.
+ROWS_PER_PART = 500_000
+
+
+def parts_for(df: DataFrame) -> int:
+    """Number of parts that keeps each at ``ROWS_PER_PART`` rows, however large the table."""
+    return df.count() // ROWS_PER_PART + 1
+
+
+def dealt(df: DataFrame, parts: int, *keys: str) -> DataFrame:
+    """``df`` with equal keys brought together in ``parts`` parts, before rows are grouped.
+
+    Grouping nearly distinct rows where they were read would hold a whole file
+    split in memory. A table that fits one part stays as it is.
+    """
+    return df.repartition(parts, *keys) if parts > 1 else df
+
+
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows under a total order.
 

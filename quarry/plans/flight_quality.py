@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import quality as dq
+from quarry.operators.relational import parts_for
 from quarry.plans.flights import FLIGHTS_SCHEMA
 from quarry.sources.files import read_table
 
@@ -15,7 +16,7 @@ PROFILE_COMPLETENESS = ["TAIL_NUMBER", "DEPARTURE_DELAY", "AIR_TIME", "CANCELLED
 REASON_CODES = ["A", "B", "C", "D"]
 
 
-def profile_metrics(columns: list[str]) -> list[dq.Metric]:
+def profile_metrics(columns: list[str], parts: int = 1) -> list[dq.Metric]:
     """Size, completeness, compliance and whole-row uniqueness of the flights table."""
     cancelled = F.coalesce(F.col("CANCELLED") == 1, F.lit(False))
     metrics = [dq.size()]
@@ -26,7 +27,7 @@ def profile_metrics(columns: list[str]) -> list[dq.Metric]:
                       F.col("CANCELLATION_REASON").isNotNull() & ~cancelled),
         dq.compliance("cancel without reason",
                       cancelled & F.col("CANCELLATION_REASON").isNull()),
-        dq.uniqueness(columns, instance="all columns"),
+        dq.uniqueness(columns, instance="all columns", parts=parts),
     ]
     return metrics
 
@@ -34,7 +35,7 @@ def profile_metrics(columns: list[str]) -> list[dq.Metric]:
 def flights_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality metrics of the flights table in the long metric format."""
     flights = read_table(spark, data_dir, "flights")
-    return dq.analyze(flights, profile_metrics(flights.columns))
+    return dq.analyze(flights, profile_metrics(flights.columns, parts_for(flights)))
 
 
 FLIGHTS_PROFILE_SQL = f"""
