@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.scalar import iso_weekday, safe_corr
-from quarry.operators.relational import count_if, top_k, top_k_per_group
+from quarry.operators.relational import count_if, dealt, parts_for, top_k, top_k_per_group
 from quarry.sources.files import (read_declared, read_parquet, read_table,
                                   write_parquet, write_single_file)
 
@@ -499,11 +499,12 @@ def classify_flight_rows(flights: DataFrame) -> DataFrame:
 def clean_flights(flights: DataFrame) -> DataFrame:
     """The distinct valid flight rows, columns unchanged.
 
-    Exact repeats collapse in a (partially pre-aggregated) distinct, so even
-    a row repeated millions of times is reduced on its input partition.
+    Rows are dealt by value into parts that don't grow with the table, and
+    exact repeats collapse within their part.
     """
     tagged = classify_flight_rows(flights)
-    return tagged.where(F.col("reason").isNull()).drop("reason").distinct()
+    valid = tagged.where(F.col("reason").isNull()).drop("reason")
+    return dealt(valid, parts_for(flights), *valid.columns).distinct()
 
 
 def flights_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,7 +526,7 @@ def flights_ingest_job(spark: SparkSession, flights_path: str, clean_path: str,
     tagged = classify_flight_rows(raw)
     (tagged.where(F.col("reason").isNotNull())
      .write.mode("overwrite").parquet(quarantine_path))
-    clean = tagged.where(F.col("reason").isNull()).drop("reason").distinct()
+    clean = clean_flights(raw)
     # Gathering months keeps the number of files low; unlike a repartition, a
     # rebalance lets Spark split large months over several tasks.
     (clean.hint("rebalance", F.col("YEAR"), F.col("MONTH")).sortWithinPartitions("YEAR", "MONTH")
