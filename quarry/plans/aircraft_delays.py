@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.relational import dealt, parts_for
 from quarry.sources.files import read_table
 
+AIRCRAFT_DAY = ["TAIL_NUMBER", "YEAR", "MONTH", "DAY"]
+
 
 def inherited_delay(flights: DataFrame) -> DataFrame:
     """Per carrier code: legs, their departure delay, and how much of it was inherited.
@@ -17,11 +20,13 @@ def inherited_delay(flights: DataFrame) -> DataFrame:
     without a tail number and repeated rows are left out.
     """
     late = lambda c: F.greatest(F.coalesce(F.col(c), F.lit(0)), F.lit(0)).cast("long")
-    legs = flights.distinct().where("TAIL_NUMBER IS NOT NULL AND coalesce(CANCELLED, 0) <> 1").select(
+    flown = flights.where("TAIL_NUMBER IS NOT NULL AND coalesce(CANCELLED, 0) <> 1")
+    # An aircraft's day holds few legs, and repeated rows share it.
+    legs = dealt(flown, parts_for(flights), *AIRCRAFT_DAY).distinct().select(
         "AIRLINE", "TAIL_NUMBER", "YEAR", "MONTH", "DAY", "SCHEDULED_DEPARTURE",
         late("DEPARTURE_DELAY").alias("delay"), late("ARRIVAL_DELAY").alias("arrived"))
     # The greatest pair of time and delay among all earlier times is the previous leg's.
-    earlier = (Window.partitionBy("TAIL_NUMBER", "YEAR", "MONTH", "DAY").orderBy("SCHEDULED_DEPARTURE")
+    earlier = (Window.partitionBy(*AIRCRAFT_DAY).orderBy("SCHEDULED_DEPARTURE")
                .rangeBetween(Window.unboundedPreceding, -1))
     previous = F.max(F.struct("SCHEDULED_DEPARTURE", "arrived")).over(earlier)["arrived"]
     return (legs.withColumn("inherited", F.least("delay", F.coalesce(previous, F.lit(0))))
