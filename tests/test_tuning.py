@@ -36,11 +36,13 @@ def _search(spark, kind):
     pipe = tuning.feature_pipeline(["x"], [], tree)
     maps, judge = tuning.grid(tree, maxDepth=[1, 2, 3]), MulticlassClassificationEvaluator(metricName="accuracy")
     CountedTree.most = 0
-    part = F.when(F.col("id") % 5 == 0, "test").otherwise("train")
-    return tuning.holdout_search(pipe, rows, maps, judge, part, parallelism=3)
+    if kind == "holdout":
+        part = F.when(F.col("id") % 5 == 0, "test").otherwise("train")
+        return tuning.holdout_search(pipe, rows, maps, judge, part, parallelism=3)
+    return tuning.kfold_search(pipe, rows, maps, judge, F.col("id") % 2)
 
 
-@pytest.mark.parametrize("kind", ["holdout"])
+@pytest.mark.parametrize("kind", ["holdout", "kfold"])
 def test_large_training_sets_are_fitted_one_at_a_time(spark, monkeypatch, kind):
     together = _search(spark, kind)
     assert CountedTree.most > 1
