@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.param import Param
@@ -112,14 +113,57 @@ def _fit_with(pipeline: Pipeline, data: DataFrame, params: dict) -> PipelineMode
     return pipeline.copy({learner.getParam(p.name): v for p, v in params.items()}).fit(data)
 
 
+def _boosted_predictions(model: GBTClassificationModel, rows: DataFrame, trees: int) -> DataFrame:
+    """What the model predicted when it had only its first ``trees`` trees."""
+    margin = F.lit(0.0)
+    for i, (tree, weight) in enumerate(zip(model.trees[:trees], model.treeWeights)):
+        rows = tree.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(f"_tree_{i}").transform(rows)
+        margin = margin + F.col(f"_tree_{i}") * weight
+    return rows.withColumn(model.getPredictionCol(), (margin > 0).cast("double"))
+
+
+def _metrics(prepare: list, learner: Estimator, inner: DataFrame, rest: DataFrame, param_maps: list[dict],
+             evaluator: Evaluator, parallelism: int) -> list[float]:
+    """The metric on ``rest`` of each grid point, fitted on ``inner``.
+
+    The stages before the learner are fitted once, and every grid point learns
+    from the same stored vectors. Boosting adds tree after tree, so of grid
+    points that differ in ``maxIter`` only, the longest is fitted for all.
+    """
+    features = Pipeline(stages=prepare).fit(inner)
+    fit_rows, val_rows = (features.transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
+                          for rows in (inner, rest))
+    boosted = (isinstance(learner, GBTClassifier) and not learner.isDefined("validationIndicatorCol")
+               and evaluator.hasParam("metricName") and evaluator.getMetricName() in ("accuracy", "f1"))
+    fits: dict[tuple, list[int]] = {}
+    for i, params in enumerate(param_maps):
+        key = tuple((p.name, v) for p, v in params.items() if not (boosted and p.name == "maxIter"))
+        fits.setdefault(key if boosted else (i,), []).append(i)
+    metrics = [0.0] * len(param_maps)
+    try:
+        parallelism = fits_at_once(fit_rows.count(), parallelism)
+
+        def one(points: list[int]) -> None:
+            copies = {i: learner.copy({learner.getParam(p.name): v for p, v in param_maps[i].items()}) for i in points}
+            longest = max(points, key=lambda i: copies[i].getMaxIter()) if boosted else points[0]
+            model = copies[longest].fit(fit_rows)
+            for i in points:
+                short = boosted and copies[i].getMaxIter() < copies[longest].getMaxIter()
+                found = _boosted_predictions(model, val_rows, copies[i].getMaxIter()) if short else model.transform(val_rows)
+                metrics[i] = float(evaluator.evaluate(found))
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            list(pool.map(one, fits.values()))
+    finally:
+        fit_rows.unpersist()
+        val_rows.unpersist()
+    return metrics
+
+
 def holdout_search(pipeline: Pipeline, train: DataFrame, param_maps: list[dict],
                    evaluator: Evaluator, inner_part: F.Column,
                    parallelism: int | None = None, refit: bool = True) -> SearchResult:
     """Try each grid point on an inner split, then refit the winner on ``train``.
 
-    The stages before the learner are fitted once, on the inner training rows,
-    and every grid point learns from the same stored vectors.
-
     ``inner_part`` is a Column giving 'train' or 'test' per training row.
     ``parallelism`` is the largest number of grid points fitted at once; by
     default the cluster's default parallelism, since each fit of a small
@@ -131,20 +175,7 @@ def holdout_search(pipeline: Pipeline, train: DataFrame, param_maps: list[dict],
     tagged = train.withColumn("_inner", inner_part)
     inner, rest = (tagged.where(F.col("_inner") == part).drop("_inner") for part in ("train", "test"))
     *prepare, learner = pipeline.getStages()
-    features = Pipeline(stages=prepare).fit(inner)
-    fit_rows, val_rows = (features.transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
-                          for rows in (inner, rest))
-    try:
-        parallelism = fits_at_once(fit_rows.count(), parallelism)
-
-        def one(params: dict) -> Trial:
-            model = learner.copy({learner.getParam(p.name): v for p, v in params.items()}).fit(fit_rows)
-            return Trial(params, float(evaluator.evaluate(model.transform(val_rows))))
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            trials = list(pool.map(one, param_maps))
-    finally:
-        fit_rows.unpersist()
-        val_rows.unpersist()
+    trials = [Trial(m, v) for m, v in zip(param_maps, _metrics(prepare, learner, inner, rest, param_maps, evaluator, parallelism))]
     best = _choose(trials, evaluator.isLargerBetter())
     model = _fit_with(pipeline, train, trials[best].params) if refit else None
     return SearchResult(trials, best, model)

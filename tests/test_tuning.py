@@ -6,7 +6,7 @@ import threading
 import time
 
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -51,3 +51,23 @@ def test_large_training_sets_are_fitted_one_at_a_time(spark, monkeypatch, kind):
     assert CountedTree.most == 1
     assert [t.metric for t in alone.trials] == [t.metric for t in together.trials]
     assert alone.best_index == together.best_index
+
+
+class CountedBoosting(GBTClassifier):
+    fits = 0
+
+    def _fit(self, dataset):
+        CountedBoosting.fits += 1
+        return super()._fit(dataset)
+
+
+def test_shorter_boosted_models_are_read_off_the_longest(spark):
+    rows = spark.range(300).selectExpr("id", "id % 7 AS x", "id % 11 AS z", "int((id % 7 > 3) != (id % 11 > 6)) AS label")
+    learner, judge = CountedBoosting(labelCol="label", seed=1, maxDepth=1), MulticlassClassificationEvaluator(metricName="accuracy")
+    pipe, part = tuning.feature_pipeline(["x", "z"], [], learner), F.when(F.col("id") % 5 == 0, "test").otherwise("train")
+    maps = tuning.grid(learner, maxIter=[1, 2, 5])
+    alone = [tuning.holdout_search(pipe, rows, [m], judge, part, refit=False).trials[0].metric for m in maps]
+    CountedBoosting.fits = 0
+    found = tuning.holdout_search(pipe, rows, maps, judge, part, refit=False)
+    assert CountedBoosting.fits == 1
+    assert [t.metric for t in found.trials] == alone
