@@ -8,6 +8,7 @@ import time
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from quarry.ml import tuning
@@ -71,3 +72,20 @@ def test_shorter_boosted_models_are_read_off_the_longest(spark):
     found = tuning.holdout_search(pipe, rows, maps, judge, part, refit=False)
     assert CountedBoosting.fits == 1
     assert [t.metric for t in found.trials] == alone
+
+
+class CountedIndexer(StringIndexer):
+    fits = 0
+
+    def _fit(self, dataset):
+        CountedIndexer.fits += 1
+        return super()._fit(dataset)
+
+
+def test_features_are_prepared_once_for_each_fold(spark, monkeypatch):
+    monkeypatch.setattr(tuning, "StringIndexer", CountedIndexer)
+    rows = spark.range(200).selectExpr("id", "string(id % 7) AS x", "int(id % 7 > 3) AS label")
+    tree, CountedIndexer.fits = DecisionTreeClassifier(labelCol="label", seed=1), 0
+    found = tuning.kfold_search(tuning.feature_pipeline(["x"], ["x"], tree), rows, tuning.grid(tree, maxDepth=[1, 2, 3]),
+                                MulticlassClassificationEvaluator(metricName="accuracy"), F.col("id") % 2, refit=False)
+    assert CountedIndexer.fits == 2 and found.model is None and len(found.trials) == 3
